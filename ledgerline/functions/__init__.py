@@ -15,6 +15,8 @@ from ledgerline.functions.columns import (
     nullify_tokens,
     parse_price,
     parse_quantity,
+    price_is_valid,
+    quantity_is_valid,
     round_money,
     sale_date,
     sale_month,
@@ -31,6 +33,8 @@ __all__ = [
     "nullify_tokens",
     "parse_price",
     "parse_quantity",
+    "price_is_valid",
+    "quantity_is_valid",
     "round_money",
     "sale_date",
     "sale_month",

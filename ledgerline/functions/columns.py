@@ -38,36 +38,52 @@ def nullify_tokens(c: str | Column, tokens=NULL_TOKENS) -> Column:
     return F.when(c.isNull() | c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
-def _invalid(name: str, text: Column) -> Column:
+def _invalid(name: str, text: Column, strict: bool = True) -> Column:
+    if not strict:
+        return F.lit(None)
     return F.raise_error(F.concat(F.lit(f"invalid number in column {name}: '"), text, F.lit("'")))
 
 
-def parse_quantity(c: str | Column, name: str = "cantidad") -> Column:
+def parse_quantity(c: str | Column, name: str = "cantidad", strict: bool = True) -> Column:
     """Whole number from text such as ``3``, ``3.0`` or ``-2``.
 
     Null stays null. Any other text, or a value beyond the 64-bit range, makes
     the running job fail with an error naming ``name``; the check is part of
-    the same scan, so validation costs no extra pass over the data.
+    the same scan, so validation costs no extra pass over the data. With
+    ``strict=False`` such text gives null instead.
     """
     c = _col(c)
     whole = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
     return (
         F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when(c.rlike(QUANTITY_PATTERN), F.coalesce(whole, _invalid(name, c).cast("bigint")))
-        .otherwise(_invalid(name, c).cast("bigint"))
+        .when(c.rlike(QUANTITY_PATTERN), F.coalesce(whole, _invalid(name, c, strict).cast("bigint")))
+        .otherwise(_invalid(name, c, strict).cast("bigint"))
     )
 
 
-def parse_price(c: str | Column, name: str = "precio_unitario") -> Column:
+def quantity_is_valid(c: str | Column) -> Column:
+    """True when non-null text is a quantity ``parse_quantity`` accepts."""
+    c = _col(c)
+    whole = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
+    return c.rlike(QUANTITY_PATTERN) & whole.isNotNull()
+
+
+def price_is_valid(c: str | Column) -> Column:
+    """True when non-null text is a price ``parse_price`` accepts."""
+    return _col(c).rlike(PRICE_PATTERN)
+
+
+def parse_price(c: str | Column, name: str = "precio_unitario", strict: bool = True) -> Column:
     """Nearest double to a plain decimal text, so ``10.5`` equals ``10.50``.
 
-    Null stays null; any other text fails the job with an error naming ``name``.
+    Null stays null; any other text fails the job with an error naming
+    ``name`` (or gives null with ``strict=False``).
     """
     c = _col(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("double"))
         .when(c.rlike(PRICE_PATTERN), c.try_cast("double"))
-        .otherwise(_invalid(name, c).cast("double"))
+        .otherwise(_invalid(name, c, strict).cast("double"))
     )
 
 

@@ -15,7 +15,7 @@ class MissingColumnError(ValueError):
     """The input lacks a required sales column."""
 
 
-def conform_schema(raw: DataFrame, keep=("row_pos",), tokens=NULL_TOKENS) -> DataFrame:
+def conform_schema(raw: DataFrame, keep=("row_pos",), tokens=NULL_TOKENS, strict: bool = True) -> DataFrame:
     """Bind the five sales fields by name and convert them to their types.
 
     ``raw`` holds the fields as text, in any column order and with any extra
@@ -24,6 +24,12 @@ def conform_schema(raw: DataFrame, keep=("row_pos",), tokens=NULL_TOKENS) -> Dat
     ``precio_unitario`` the nearest double. A quantity or price that is not a
     plain number fails the job with an error naming the column. The result is
     lazy and keeps one row per input row.
+
+    ``strict=False`` turns such text into null instead. Use it only for rows
+    whose numbers were validated already (such as files that passed the
+    landing check): the failing conversion must not be evaluated on rows a
+    later join or filter would remove, and Catalyst may push predicates on
+    the converted columns below such joins.
     """
     present = set(raw.columns)
     missing = [c for c in SALES_COLUMNS if c not in present]
@@ -36,8 +42,8 @@ def conform_schema(raw: DataFrame, keep=("row_pos",), tokens=NULL_TOKENS) -> Dat
         fecha.alias("fecha"),
         region.alias("region"),
         producto.alias("producto"),
-        parse_quantity(cantidad, "cantidad").alias("cantidad"),
-        parse_price(precio, "precio_unitario").alias("precio_unitario"),
+        parse_quantity(cantidad, "cantidad", strict).alias("cantidad"),
+        parse_price(precio, "precio_unitario", strict).alias("precio_unitario"),
     )
 
 

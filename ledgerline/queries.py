@@ -9,8 +9,11 @@ published, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, conform, reports
+from ledgerline.plans import refresh, snapshots, workspace
+from ledgerline.sources import csv_files, landing, tables
 from ledgerline.sources.feed import read_feed, table_path
 
 
@@ -111,3 +114,97 @@ def monthly_region_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_products_per_month(clean_feed(spark, folder))
+
+
+def _publish(spark: SparkSession, folder: str, job: str, on_null: str = "drop"):
+    run = workspace.new_run_folder(spark, job)
+    clean_name = workspace.unique_table_name("ventas_limpias")
+    summary_name = workspace.unique_table_name("resumen_ventas")
+    raw = read_feed(spark, table_path(folder, "feed_rows"))
+    result = refresh.full_refresh(spark, raw, run, clean_name, summary_name, on_null=on_null)
+    return result, clean_name, summary_name
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the refresh on ``feed_rows`` and return the summary it published."""
+    _, _, summary_name = _publish(spark, folder, "full_refresh")
+    return refresh.read_summary(spark, summary_name)
+
+
+def full_refresh_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts per required column, then the strict refresh.
+
+    The refresh runs only when every count is zero; otherwise it is refused
+    before anything is written, and the counts explain why.
+    """
+    counts = conform.null_counts(conformed_feed(spark, folder))
+    try:
+        _publish(spark, folder, "full_refresh_strict", on_null="fail")
+    except conform.NullValuesError:
+        pass
+    return counts
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the monthly summary as a CSV folder and read it back as text."""
+    path = workspace.new_run_folder(spark, "csv_export") + "/resumen_csv"
+    csv_files.csv_sink(reports.monthly_summary(clean_feed(spark, folder)), path)
+    back = csv_files.read_csv_text(spark, path)
+    return back.select("region", F.col("año").alias("anio"), "mes", "total_ventas")
+
+
+def table_create(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the clean sales table, append the clean rows, create again (a no-op)."""
+    name = workspace.unique_table_name("ventas")
+    location = workspace.new_run_folder(spark, "table_create")
+    tables.table_create(spark, name, location)
+    tables.table_append(clean_feed(spark, folder), name)
+    tables.table_create(spark, name, location)
+    return spark.table(name)
+
+
+def table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every conformed feed row, before cleaning, to an empty sales table."""
+    name = workspace.unique_table_name("ventas")
+    tables.table_create(spark, name, workspace.new_run_folder(spark, "table_append"))
+    tables.table_append(conformed_feed(spark, folder), name)
+    return spark.table(name)
+
+
+def table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Persist the clean table with a refresh, then query it with ad-hoc SQL:
+    sales count and revenue per region, largest revenue first."""
+    _, clean_name, _ = _publish(spark, folder, "table_query")
+    return tables.table_query(
+        spark,
+        f"SELECT region, COUNT(*) AS ventas, SUM(cantidad * precio_unitario) AS total_ventas "
+        f"FROM `{clean_name}` GROUP BY region ORDER BY total_ventas DESC, region",
+    )
+
+
+def _landing(spark: SparkSession, folder: str):
+    files = spark.read.parquet(table_path(folder, "landing_files"))
+    lines = spark.read.parquet(table_path(folder, "landing_lines"))
+    return files, lines
+
+
+def landing_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_check(*_landing(spark, folder))
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_rows(*_landing(spark, folder))
+
+
+def snapshot_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.snapshot_summaries(*_landing(spark, folder))
+
+
+def snapshot_file_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrival log as the streaming refresh records it, computed in one batch."""
+    return snapshots.snapshot_file_log(*_landing(spark, folder))
+
+
+def landing_clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows of the newest accepted landed file, computed in one batch."""
+    return snapshots.newest_clean_rows(*_landing(spark, folder))
