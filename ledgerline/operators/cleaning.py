@@ -15,6 +15,25 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import SALES_COLUMNS, has_null, null_columns, sale_date
 
+def utc_date_sql(c: str) -> str:
+    """DuckDB expression for the UTC sale date of text column ``c`` (see ``sale_date``)."""
+    pattern = (
+        "[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?"
+        "(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?"
+    )
+    minute = f"CASE WHEN length({c}) > 10 THEN TRY_CAST(substr({c}, 12, 2) AS INT) * 60 + TRY_CAST(substr({c}, 15, 2) AS INT) ELSE 0 END"
+    offset = (
+        f"CASE WHEN length({c}) > 16 AND substr({c}, length({c}) - 5, 1) IN ('+', '-') THEN "
+        f"(CASE WHEN substr({c}, length({c}) - 5, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(TRY_CAST(substr({c}, length({c}) - 4, 2) AS INT) * 60 + TRY_CAST(substr({c}, length({c}) - 1, 2) AS INT)) "
+        f"ELSE 0 END"
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '{pattern}') THEN "
+        f"CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') + to_minutes(CAST(({minute}) - ({offset}) AS BIGINT)) AS DATE) END)"
+    )
+
+
 # Reference SQL (DuckDB) for the conformed feed: the view ``feed_rows`` with the
 # null tokens of ``ledgerline.functions.NULL_TOKENS`` turned into nulls and the
 # numbers converted, failing on any other quantity or price text.
@@ -225,3 +244,25 @@ def run_counts(conformed: DataFrame, cols=SALES_COLUMNS) -> DataFrame:
         F.col("clean_rows").cast("bigint").alias("clean_rows"),
         F.col("summary_rows").cast("bigint").alias("summary_rows"),
     )
+
+
+# Reference SQL (DuckDB): the one-row count report of a refresh.
+REFRESH_COUNTS_SQL = f"""
+WITH g AS (
+  SELECT fecha, region, producto, cantidad, precio_unitario, count(*) AS n,
+    (fecha IS NULL OR region IS NULL OR producto IS NULL OR cantidad IS NULL
+     OR precio_unitario IS NULL) AS incomplete
+  FROM ({CONFORMED_FEED_SQL}) c GROUP BY fecha, region, producto, cantidad, precio_unitario
+),
+s AS (
+  SELECT count(*) AS summary_rows FROM (
+    SELECT DISTINCT region, year(d) AS anio, month(d) AS mes
+    FROM (SELECT region, {utc_date_sql("fecha")} AS d FROM g WHERE NOT incomplete) x) y
+)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_read, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_inserted,
+  CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS duplicates_removed,
+  CAST(count_if(incomplete) AS BIGINT) AS null_rows_removed,
+  CAST(count_if(NOT incomplete) AS BIGINT) AS clean_rows,
+  CAST((SELECT summary_rows FROM s) AS BIGINT) AS summary_rows
+FROM g
+"""

@@ -14,38 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import line_amount, round_money, sale_date
-from ledgerline.operators.cleaning import CLEAN_ROWS_SQL, CONFORMED_FEED_SQL
-
-
-def _utc_date_sql(c: str) -> str:
-    """DuckDB expression for the UTC sale date of text column ``c`` (see ``sale_date``)."""
-    pattern = (
-        "[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?"
-        "(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?"
-    )
-    minute = f"CASE WHEN length({c}) > 10 THEN TRY_CAST(substr({c}, 12, 2) AS INT) * 60 + TRY_CAST(substr({c}, 15, 2) AS INT) ELSE 0 END"
-    offset = (
-        f"CASE WHEN length({c}) > 16 AND substr({c}, length({c}) - 5, 1) IN ('+', '-') THEN "
-        f"(CASE WHEN substr({c}, length({c}) - 5, 1) = '-' THEN -1 ELSE 1 END) * "
-        f"(TRY_CAST(substr({c}, length({c}) - 4, 2) AS INT) * 60 + TRY_CAST(substr({c}, length({c}) - 1, 2) AS INT)) "
-        f"ELSE 0 END"
-    )
-    return (
-        f"(CASE WHEN regexp_full_match({c}, '{pattern}') THEN "
-        f"CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') + to_minutes(CAST(({minute}) - ({offset}) AS BIGINT)) AS DATE) END)"
-    )
+from ledgerline.operators.cleaning import CLEAN_ROWS_SQL, CONFORMED_FEED_SQL, utc_date_sql
 
 
 _DATED_CLEAN_SQL = f"""
 SELECT *, CAST(year(d) AS INTEGER) AS anio, CAST(month(d) AS INTEGER) AS mes,
        CAST(cantidad AS DOUBLE) * precio_unitario AS venta_total
-FROM (SELECT *, {_utc_date_sql('fecha')} AS d FROM ({CLEAN_ROWS_SQL}) c) t
+FROM (SELECT *, {utc_date_sql('fecha')} AS d FROM ({CLEAN_ROWS_SQL}) c) t
 """
 
 # Reference SQL (DuckDB): year and month of every distinct sale date text.
 SALE_DATE_PARTS_SQL = f"""
 SELECT fecha, CAST(year(d) AS INTEGER) AS anio, CAST(month(d) AS INTEGER) AS mes
-FROM (SELECT fecha, {_utc_date_sql('fecha')} AS d
+FROM (SELECT fecha, {utc_date_sql('fecha')} AS d
       FROM (SELECT DISTINCT fecha FROM ({CONFORMED_FEED_SQL}) c WHERE fecha IS NOT NULL) f) t
 """
 

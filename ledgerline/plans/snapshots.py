@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import SALES_COLUMNS, has_null, line_amount, round_money
 from ledgerline.operators.conform import conform_schema
 from ledgerline.operators.reports import with_sale_month
-from ledgerline.operators.reports import _utc_date_sql
+from ledgerline.operators.cleaning import utc_date_sql
 from ledgerline.sources.landing import (
     LANDED_FILE_STATUS_SQL,
     LANDED_ROWS_SQL,
@@ -92,7 +92,7 @@ WHERE fecha IS NOT NULL AND region IS NOT NULL AND producto IS NOT NULL
 SUMMARY_PER_SNAPSHOT_SQL = f"""
 SELECT file_name, region, CAST(year(d) AS INTEGER) AS anio, CAST(month(d) AS INTEGER) AS mes,
        round_even(sum(CAST(cantidad AS DOUBLE) * precio_unitario) * 100, 0) / 100 AS total_ventas
-FROM (SELECT *, {_utc_date_sql('fecha')} AS d FROM ({_FIRST_VALID_CLEAN_SQL}) c) t
+FROM (SELECT *, {utc_date_sql('fecha')} AS d FROM ({_FIRST_VALID_CLEAN_SQL}) c) t
 GROUP BY file_name, region, anio, mes
 """
 
@@ -110,7 +110,7 @@ FROM ({_FIRST_VALID_CLEAN_SQL}) c WHERE file_id IN ({_NEWEST_FILE_SQL})
 NEWEST_SNAPSHOT_SUMMARY_SQL = f"""
 SELECT region, CAST(year(d) AS INTEGER) AS anio, CAST(month(d) AS INTEGER) AS mes,
        round_even(sum(CAST(cantidad AS DOUBLE) * precio_unitario) * 100, 0) / 100 AS total_ventas
-FROM (SELECT *, {_utc_date_sql('fecha')} AS d
+FROM (SELECT *, {utc_date_sql('fecha')} AS d
       FROM ({_FIRST_VALID_CLEAN_SQL}) c WHERE file_id IN ({_NEWEST_FILE_SQL})) t
 GROUP BY region, anio, mes
 ORDER BY region, anio NULLS FIRST, mes NULLS FIRST

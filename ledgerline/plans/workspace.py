@@ -38,3 +38,38 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def unique_table_name(prefix: str) -> str:
     """A catalog table name no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run Python on executors (workbook writing and reading)
+    call this first. The package is zipped once per application into the
+    shared folder and added with ``addPyFile``; clusters that install the
+    package on every node lose nothing but one small upload.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = shared_folder(spark)
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="ledgerline-lib-")
+    target = f"{local}/ledgerline/lib/{run_id()}"
+    os.makedirs(target, exist_ok=True)
+    archive = f"{target}/ledgerline.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

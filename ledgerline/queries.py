@@ -13,9 +13,27 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, conform, reports
 from ledgerline.plans import refresh, snapshots, workspace
-from ledgerline.sources import csv_files, landing, tables
+from ledgerline.sources import csv_files, landing, tables, workbooks
 from ledgerline.sources.feed import read_feed, table_path
 
+# Reference SQL (DuckDB): the published summary as the CSV report's text fields.
+SUMMARY_CSV_TEXT_SQL = f"""
+SELECT region, CAST(anio AS VARCHAR) AS anio, CAST(mes AS VARCHAR) AS mes,
+       printf('%.2f', total_ventas) AS total_ventas
+FROM ({reports.MONTHLY_REVENUE_SQL}) s
+"""
+
+# Reference SQL (DuckDB): sales count and revenue per region of the clean rows.
+REGION_SALES_SQL = f"""
+SELECT region, count(*) AS ventas, sum(cantidad * precio_unitario) AS total_ventas
+FROM ({cleaning.CLEAN_ROWS_SQL}) c GROUP BY region ORDER BY total_ventas DESC, region
+"""
+
+# Reference SQL (DuckDB): every conformed feed row, repeats and nulls kept.
+CONFORMED_SALES_SQL = f"""
+SELECT fecha, region, producto, cantidad, precio_unitario FROM ({cleaning.CONFORMED_FEED_SQL}) c
+"""
+
 
 def conformed_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot ``feed_rows`` bound to the typed sales schema, keyed by ``row_pos``."""
@@ -208,3 +226,33 @@ def snapshot_file_log(spark: SparkSession, folder: str) -> DataFrame:
 def landing_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows of the newest accepted landed file, computed in one batch."""
     return snapshots.newest_clean_rows(*_landing(spark, folder))
+
+
+def _workbooks(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    out = workspace.new_run_folder(spark, "workbooks")
+    summary = reports.monthly_summary(clean_feed(spark, folder))
+    manifest = workbooks.workbook_sink(summary, out, "region", ["anio", "mes"], header={"anio": "año"})
+    return out, manifest
+
+
+def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly summary as one styled workbook per region; return the manifest."""
+    _, manifest = _workbooks(spark, folder)
+    return manifest.select(F.col("key").alias("region"), "data_rows", "path")
+
+
+def workbook_readback(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the per-region summary workbooks, then read the folder back."""
+    out, _ = _workbooks(spark, folder)
+    back = workbooks.workbook_scan(spark, out, "region string, `año` int, mes int, total_ventas double")
+    return back.select("region", F.col("año").alias("anio"), "mes", "total_ventas")
+
+
+def table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the sales table with the newest landed snapshot's clean rows, then
+    replace it as a whole with the clean rows of ``feed_rows``."""
+    name = workspace.unique_table_name("ventas")
+    base = workspace.new_run_folder(spark, "table_replace")
+    tables.table_replace(snapshots.newest_clean_rows(*_landing(spark, folder)), name, f"{base}/v1")
+    tables.table_replace(clean_feed(spark, folder), name, f"{base}/v2")
+    return spark.table(name)
