@@ -98,6 +98,7 @@ def process_batch(
 ) -> None:
     """Handle one micro-batch of landed files (see the module description)."""
     files = files.persist()
+    statuses = None
     try:
         arrivals, lines = landed_files(files)
         parsed = parse_lines(lines)
@@ -114,6 +115,7 @@ def process_batch(
             snapshots.arrival_statuses(history.unionByName(new))
             .filter(F.col("_new"))
             .select("file_id", "file_name", "landed_at", "status")
+            .persist()
         )
         accepted = statuses.filter(F.col("status") == snapshots.ACCEPTED).select("file_id", "file_name")
         rows = conform_schema(
@@ -123,7 +125,6 @@ def process_batch(
         )
         counts = snapshots.per_file_counts(rows)
         is_accepted = F.col("status") == snapshots.ACCEPTED
-        statuses = statuses.persist()
         log = statuses.join(counts, "file_id", "left").select(
             "file_id",
             "file_name",
@@ -150,7 +151,7 @@ def process_batch(
                 tables.point_table(spark, summary_table, f"{_run_path(out, batch_id)}/summary")
     finally:
         files.unpersist()
-        if "statuses" in locals():
+        if statuses is not None:
             statuses.unpersist()
 
 
