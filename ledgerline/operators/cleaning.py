@@ -202,7 +202,7 @@ def clean_table(conformed: DataFrame, cols=SALES_COLUMNS) -> DataFrame:
     """The clean sales rows: one per distinct complete sale.
 
     Filtering nulls before de-duplicating gives the same rows as the
-    reference order (repeats first, then nulls) and shuffles fewer rows.
+    cleaning order of the refresh (repeats first, then nulls) and shuffles fewer rows.
     """
     return conformed.filter(~has_null(cols)).select(*cols).distinct()
 
