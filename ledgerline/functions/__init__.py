@@ -13,9 +13,12 @@ from ledgerline.functions.columns import (
     line_amount,
     null_columns,
     nullify_tokens,
+    number_guard,
     parse_price,
     parse_quantity,
+    price_from_valid_text,
     price_is_valid,
+    quantity_from_valid_text,
     quantity_is_valid,
     round_money,
     sale_date,
@@ -31,9 +34,12 @@ __all__ = [
     "line_amount",
     "null_columns",
     "nullify_tokens",
+    "number_guard",
     "parse_price",
     "parse_quantity",
+    "price_from_valid_text",
     "price_is_valid",
+    "quantity_from_valid_text",
     "quantity_is_valid",
     "round_money",
     "sale_date",

@@ -53,7 +53,7 @@ def parse_quantity(c: str | Column, name: str = "cantidad", strict: bool = True)
     ``strict=False`` such text gives null instead.
     """
     c = _col(c)
-    whole = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
+    whole = quantity_from_valid_text(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("bigint"))
         .when(c.rlike(QUANTITY_PATTERN), F.coalesce(whole, _invalid(name, c, strict).cast("bigint")))
@@ -64,8 +64,30 @@ def parse_quantity(c: str | Column, name: str = "cantidad", strict: bool = True)
 def quantity_is_valid(c: str | Column) -> Column:
     """True when non-null text is a quantity ``parse_quantity`` accepts."""
     c = _col(c)
-    whole = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    return c.rlike(QUANTITY_PATTERN) & whole.isNotNull()
+    return c.rlike(QUANTITY_PATTERN) & quantity_from_valid_text(c).isNotNull()
+
+
+def quantity_from_valid_text(c: str | Column) -> Column:
+    """The whole number of a quantity text already known to be valid (its
+    integer part; the fraction is all zeros). No regular expression."""
+    return F.substring_index(_col(c), ".", 1).try_cast("bigint")
+
+
+def price_from_valid_text(c: str | Column) -> Column:
+    """The double of a price text already known to be valid."""
+    return _col(c).try_cast("double")
+
+
+def number_guard(quantity: str | Column, price: str | Column) -> Column:
+    """True for every row, after failing the job on an invalid quantity or
+    price text (nulls pass). Used as a filter so that the check runs once per
+    row, before any other predicate, whatever Catalyst pushes below it."""
+    q, p = _col(quantity), _col(price)
+    return (
+        F.when(q.isNotNull() & ~quantity_is_valid(q), _invalid("cantidad", q).cast("boolean"))
+        .when(p.isNotNull() & ~price_is_valid(p), _invalid("precio_unitario", p).cast("boolean"))
+        .otherwise(F.lit(True))
+    )
 
 
 def price_is_valid(c: str | Column) -> Column:

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import NULL_TOKENS, SALES_COLUMNS, nullify_tokens, parse_price, parse_quantity
+from ledgerline.functions import (
+    NULL_TOKENS,
+    SALES_COLUMNS,
+    nullify_tokens,
+    number_guard,
+    parse_price,
+    parse_quantity,
+    price_from_valid_text,
+    quantity_from_valid_text,
+)
 
 # Typed schema of a conformed sales row.
 SALES_SCHEMA = "fecha string, region string, producto string, cantidad bigint, precio_unitario double"
@@ -37,13 +46,23 @@ def conform_schema(raw: DataFrame, keep=("row_pos",), tokens=NULL_TOKENS, strict
         raise MissingColumnError(f"required column(s) missing from input: {', '.join(missing)}")
     kept = [F.col(c) for c in keep if c in present]
     fecha, region, producto, cantidad, precio = (nullify_tokens(F.col(c).cast("string"), tokens) for c in SALES_COLUMNS)
-    return raw.select(
+    if strict:
+        # Validate every row once, in a filter that stays below any predicate
+        # later pushed through this projection; the projection then converts
+        # with plain casts.
+        checked = raw.filter(number_guard(cantidad, precio))
+        quantity, price = quantity_from_valid_text(cantidad), price_from_valid_text(precio)
+    else:
+        checked = raw
+        quantity = parse_quantity(cantidad, "cantidad", strict=False)
+        price = parse_price(precio, "precio_unitario", strict=False)
+    return checked.select(
         *kept,
         fecha.alias("fecha"),
         region.alias("region"),
         producto.alias("producto"),
-        parse_quantity(cantidad, "cantidad", strict).alias("cantidad"),
-        parse_price(precio, "precio_unitario", strict).alias("precio_unitario"),
+        quantity.alias("cantidad"),
+        price.alias("precio_unitario"),
     )
 
 

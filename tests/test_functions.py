@@ -98,3 +98,19 @@ def test_sale_date(spark, text, year, month):
 def test_round_money_matches_scaled_half_even(spark, value, expected):
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(round_money("x").alias("r")).first()["r"] == expected
+
+
+@pytest.mark.parametrize("bad_row", [
+    (None, "Norte", "P1", "abc", "1.0"),
+    ("2025-01-10", "NA", "P1", "1", "x"),
+    ("2025-01-10", "Norte", "", "2.5", "1.0"),
+])
+def test_invalid_number_fails_even_on_rows_dropped_for_nulls(spark, bad_row):
+    from ledgerline.operators import cleaning, reports
+
+    good = [("2025-01-10", "Norte", "P1", "1", "1.0")] * 3
+    conformed = conform_schema(raw_rows(spark, good + [bad_row]))
+    for df in (cleaning.clean_table(conformed), reports.monthly_summary(cleaning.clean_table(conformed)),
+               cleaning.drop_nulls(conformed), cleaning.run_counts(conformed)):
+        with pytest.raises(Exception, match="invalid number"):
+            df.collect()
