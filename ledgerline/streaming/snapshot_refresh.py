@@ -98,10 +98,10 @@ def process_batch(
 ) -> None:
     """Handle one micro-batch of landed files (see the module description)."""
     files = files.persist()
-    statuses = None
+    parsed = statuses = None
     try:
         arrivals, lines = landed_files(files)
-        parsed = parse_lines(lines)
+        parsed = parse_lines(lines).persist()
         checked = file_status(parsed, arrivals).select("file_id", F.col("status").alias("check"))
         history = read_log(spark, out, before_batch=batch_id).select(
             "file_id",
@@ -151,6 +151,8 @@ def process_batch(
                 tables.point_table(spark, summary_table, f"{_run_path(out, batch_id)}/summary")
     finally:
         files.unpersist()
+        if parsed is not None:
+            parsed.unpersist()
         if statuses is not None:
             statuses.unpersist()
 
