@@ -228,3 +228,26 @@ def published_clean_rows(spark: SparkSession, out: str) -> DataFrame:
 def file_log(spark: SparkSession, out: str) -> DataFrame:
     """Per-arrival status and counts recorded by the stream."""
     return read_log(spark, out).drop("batch_id")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: ``python -m ledgerline.streaming.snapshot_refresh LANDING OUTPUT CHECKPOINT``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Publish the newest valid landed snapshot.")
+    parser.add_argument("landing")
+    parser.add_argument("output")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--files-per-batch", type=int, default=None)
+    parser.add_argument("--watch", action="store_true", help="keep running instead of stopping when caught up")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("ledgerline-snapshot-refresh").getOrCreate()
+    query = start_snapshot_refresh(
+        spark, args.landing, args.output, args.checkpoint, args.files_per_batch, available_now=not args.watch
+    )
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
