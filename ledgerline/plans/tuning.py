@@ -1,0 +1,48 @@
+"""Shuffle sizing from the input's size.
+
+The refresh has one shuffle that grows with the input (the exact
+de-duplication). Starting with enough shuffle partitions for the input and
+letting adaptive execution coalesce small ones and split skewed ones keeps
+every task's share of that shuffle within a fixed target, at any scale.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (the file sizes for a plain scan)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def shuffle_settings(input_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES, min_partitions: int = 200) -> dict[str, str]:
+    """Session settings for a job whose largest shuffle is about ``input_bytes``."""
+    partitions = max(min_partitions, math.ceil(input_bytes / target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 512 * 1024 * 1024)),
+    }
+
+
+def size_for(spark: SparkSession, df: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) -> dict[str, str]:
+    """Apply ``shuffle_settings`` for ``df``'s estimated size; returns what was set
+    (nothing when the size is unknown)."""
+    size = estimated_bytes(df)
+    if not size:
+        return {}
+    settings = shuffle_settings(size, target_bytes)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
