@@ -73,7 +73,7 @@ c AS (
              OR precio_unitario IS NULL) AS nulls
   FROM g GROUP BY file_id
 )
-SELECT st.file_id, st.file_name, st.landed_at, st.status,
+SELECT st.file_id, st.file_name, timezone('UTC', st.landed_at) AS landed_at, st.status,
   CAST(CASE WHEN st.status = 'accepted' THEN coalesce(c.rows_read, 0) END AS BIGINT) AS rows_read,
   CAST(CASE WHEN st.status = 'accepted' THEN coalesce(c.rows_read - c.groups, 0) END AS BIGINT) AS duplicates_removed,
   CAST(CASE WHEN st.status = 'accepted' THEN coalesce(c.nulls, 0) END AS BIGINT) AS null_rows_removed,
