@@ -43,14 +43,26 @@ def unique_table_name(prefix: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def filesystem_for(path: str):
+    """A pyarrow filesystem and the path within it, for local paths and URIs."""
+    from pyarrow import fs
+
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path[len("file:"):]
+    return fs.LocalFileSystem(), path
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Operators that run Python on executors (workbook writing and reading)
-    call this first. The package is zipped once per application into the
-    shared folder and added with ``addPyFile``; clusters that install the
-    package on every node lose nothing but one small upload.
+    call this first. The package is zipped in memory once per application,
+    written into the shared folder and added with ``addPyFile``; clusters
+    that install the package on every node lose nothing but one small upload.
     """
+    import io
     import os
     import zipfile
 
@@ -58,18 +70,17 @@ def ship_library(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = shared_folder(spark)
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="ledgerline-lib-")
-    target = f"{local}/ledgerline/lib/{run_id()}"
-    os.makedirs(target, exist_ok=True)
-    archive = f"{target}/ledgerline.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, names in os.walk(root):
             for name in names:
                 if name.endswith(".py"):
                     path = os.path.join(base, name)
                     z.write(path, os.path.relpath(path, os.path.dirname(root)))
-    sc.addPyFile(archive)
+    folder = f"{shared_folder(spark)}/ledgerline/lib/{run_id()}"
+    filesystem, inner = filesystem_for(folder)
+    filesystem.create_dir(inner, recursive=True)
+    with filesystem.open_output_stream(f"{inner}/ledgerline.zip") as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(f"{folder}/ledgerline.zip")
     _SHIPPED.add(sc.applicationId)

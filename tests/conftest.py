@@ -41,6 +41,8 @@ def raw_rows(spark, rows, with_pos=True):
     return spark.createDataFrame(data, ddl)
 
 
+# Small sales snapshots made up for the tests: a clean one and one with
+# repeats, nulls, near-repeats, a bad date and a return.
 MINI = [
     ("2024-12-31", "Norte", "P1", "2", "10.50"),
     ("2025-01-01", "Norte", "P1", "3", "10.00"),
