@@ -266,3 +266,22 @@ SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_read, CAST(coalesce(sum(n), 0
   CAST((SELECT summary_rows FROM s) AS BIGINT) AS summary_rows
 FROM g
 """
+
+
+def preview_clean_rows(conformed: DataFrame, n: int = 10, cols=SALES_COLUMNS, first_batch: int = 1000) -> DataFrame:
+    """``n`` distinct clean rows (fewer only if there are fewer), without
+    de-duplicating the whole input.
+
+    Any row with no null is a clean row, so it is enough to find ``n``
+    distinct complete rows. Growing prefixes of the complete rows are read
+    (``limit``, which stops each scan task early) until one holds ``n``
+    distinct rows or the rows run out; at most ``n`` rows reach the driver.
+    """
+    complete = conformed.filter(~has_null(cols)).select(*cols)
+    k = max(first_batch, n)
+    while True:
+        prefix = complete.limit(k)
+        rows = prefix.distinct().limit(n).collect()
+        if len(rows) >= n or prefix.count() < k:
+            return conformed.sparkSession.createDataFrame(rows, complete.schema)
+        k *= 10

@@ -29,6 +29,11 @@ SELECT region, count(*) AS ventas, sum(cantidad * precio_unitario) AS total_vent
 FROM ({cleaning.CLEAN_ROWS_SQL}) c GROUP BY region ORDER BY total_ventas DESC, region
 """
 
+# Reference SQL (DuckDB): the clean rows in total order.
+SORTED_CLEAN_ROWS_SQL = f"""
+SELECT * FROM ({cleaning.CLEAN_ROWS_SQL}) c ORDER BY region, fecha, producto, cantidad, precio_unitario
+"""
+
 # Reference SQL (DuckDB): every conformed feed row, repeats and nulls kept.
 CONFORMED_SALES_SQL = f"""
 SELECT fecha, region, producto, cantidad, precio_unitario FROM ({cleaning.CONFORMED_FEED_SQL}) c
@@ -111,7 +116,14 @@ def top_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.preview_rows(clean_feed(spark, folder))
+    """Ten distinct clean rows, found without de-duplicating the whole feed."""
+    return cleaning.preview_clean_rows(conformed_feed(spark, folder), 10)
+
+
+def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rows in one total order (region, date text, product,
+    quantity, price), range-partitioned so the sort is spread over tasks."""
+    return reports.sort_rows(clean_feed(spark, folder), "region", "fecha", "producto", "cantidad", "precio_unitario")
 
 
 def monthly_product_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,17 @@ def test_top_per_group_reports(spark):
         assert [round(g["venta_total"], 9) for g in got] == [round(m[3], 9) for m in mine]
     months = reports.top_products_per_month(clean, 10).collect()
     assert all(1 <= r["rank"] <= 10 for r in months)
+
+
+def test_preview_finds_distinct_clean_rows_among_repeats(spark):
+    # Made-up input where the first 1,500 complete rows are copies of two rows.
+    rows = [("2025-01-10", "Norte", "P1", "1", "1.0"), ("2025-01-10", "Norte", "P1", "1", "1.00")] * 750
+    rows += [(None, "Sur", "P2", "1", "1")] * 10
+    rows += [("2025-01-%02d" % d, "Sur", "P3", "2", "3.5") for d in range(1, 21)]
+    c = conformed(spark, rows, 3)
+    preview = [tuple(r) for r in cleaning.preview_clean_rows(c, 10, first_batch=5).collect()]
+    clean = {tuple(r) for r in cleaning.clean_table(c).collect()}
+    assert len(preview) == 10 and len(set(preview)) == 10 and set(preview) <= clean
+    few = conformed(spark, DIRTY)
+    assert sorted(tuple(r) for r in cleaning.preview_clean_rows(few, 10).collect()) == sorted(
+        tuple(r) for r in cleaning.clean_table(few).collect())

@@ -46,6 +46,7 @@ CASES = {
     "table_append": q.CONFORMED_SALES_SQL,
     "table_replace": cleaning.CLEAN_ROWS_SQL,
     "table_query": q.REGION_SALES_SQL,
+    "sort_rows": q.SORTED_CLEAN_ROWS_SQL,
 }
 
 
@@ -104,6 +105,12 @@ def test_preview_rows_are_distinct_clean_rows(spark, folder, duck):
     assert all(r in clean for r in rows)
 
 
+def test_sort_rows_total_order(spark, folder, duck):
+    got = [tuple(r) for r in q.sort_rows(spark, folder).collect()]
+    want = [tuple(r) for r in duck.execute(q.SORTED_CLEAN_ROWS_SQL).fetchall()]
+    assert got == want
+
+
 def test_workbook_export_manifest(spark, folder, duck):
     manifest = {r["region"]: r["data_rows"] for r in q.workbook_export(spark, folder).collect()}
     want = dict(duck.execute(f"SELECT region, count(*) FROM ({reports.MONTHLY_REVENUE_SQL}) s GROUP BY region").fetchall())
