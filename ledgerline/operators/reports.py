@@ -237,3 +237,30 @@ def preview_rows(clean: DataFrame, n: int = 10, order_by=None) -> DataFrame:
 def undated_sales(clean: DataFrame) -> DataFrame:
     """Clean sales whose date text gives no year and month."""
     return clean.filter(sale_date(F.col("fecha")).isNull())
+
+
+def top_sales_from_rows(conformed: DataFrame, k: int = 10, widen_limit: int = 100_000) -> DataFrame:
+    """``top_sales`` computed from conformed rows without de-duplicating them all.
+
+    Copies of a row are equal in every sort key, so the ``k`` largest clean
+    sales are the first ``k`` distinct rows of the complete rows in sale
+    order. Each step takes the top ``m`` complete rows (a partial top-``m``
+    in every scan task, no shuffle of the input), de-duplicates only those
+    and brings back at most ``k`` rows; ``m`` grows tenfold while repeats
+    crowd the top. Past ``widen_limit`` it falls back to ``top_sales`` over
+    the full clean table, so the result is exact in every case.
+    """
+    from ledgerline.functions import SALES_COLUMNS, has_null
+
+    order = [F.desc("venta_total"), "fecha", "region", "producto", "cantidad", "precio_unitario"]
+    complete = conformed.filter(~has_null()).select(*SALES_COLUMNS, line_amount().alias("venta_total"))
+    out_cols = ["fecha", "region", "producto", "venta_total"]
+    m = max(k, 1) * 10
+    while m <= widen_limit:
+        head = complete.orderBy(*order).limit(m)
+        rows = sort_rows(head.dropDuplicates(list(SALES_COLUMNS)), *order).limit(k).select(*out_cols).collect()
+        if len(rows) >= k or head.count() < m:
+            return conformed.sparkSession.createDataFrame(rows, complete.select(*out_cols).schema)
+        m *= 10
+    clean = conformed.filter(~has_null()).select(*SALES_COLUMNS).distinct()
+    return top_sales(clean, k)

@@ -112,7 +112,8 @@ def region_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_sales(clean_feed(spark, folder))
+    """The ten largest clean sales, from a partial top-k of the complete rows."""
+    return reports.top_sales_from_rows(conformed_feed(spark, folder), 10)
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,3 +123,18 @@ def test_preview_finds_distinct_clean_rows_among_repeats(spark):
     few = conformed(spark, DIRTY)
     assert sorted(tuple(r) for r in cleaning.preview_clean_rows(few, 10).collect()) == sorted(
         tuple(r) for r in cleaning.clean_table(few).collect())
+
+
+def test_top_sales_from_rows_matches_clean_table_version(spark):
+    # Made-up input: the largest sale repeated 500 times, ties in amount, nulls.
+    rows = [("2025-01-10", "Norte", "P1", "10", "100.0")] * 500
+    rows += [("2025-01-%02d" % (i % 28 + 1), "Sur" if i % 2 else "Este", f"P{i % 9}", str(i % 5 + 1), "%.2f" % (i % 17 + 0.5))
+             for i in range(200)]
+    rows += [("2025-01-05", "Sur", "P1", "2", "10.0"), ("2025-01-05", "Sur", "P1", "4", "5.0"), (None, "Sur", "P1", "99", "99")]
+    c = conformed(spark, rows, 4)
+    want = [tuple(r) for r in reports.top_sales(cleaning.clean_table(c), 10).collect()]
+    for widen in (100_000, 50):
+        got = [tuple(r) for r in reports.top_sales_from_rows(c, 10, widen_limit=widen).collect()]
+        assert got == want
+    assert [tuple(r) for r in reports.top_sales_from_rows(conformed(spark, MINI), 10).collect()] == [
+        tuple(r) for r in reports.top_sales(cleaning.clean_table(conformed(spark, MINI)), 10).collect()]

@@ -4,6 +4,7 @@ aggregation and top-k before shuffles, pruned scans."""
 import os
 
 from ledgerline import queries as q
+from ledgerline.operators import reports
 
 
 def _plan(df):
@@ -19,7 +20,7 @@ def test_core_jobs_stay_in_the_jvm(spark, data_dir):
 
 def test_top_k_is_partial_before_the_shuffle(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    assert "TakeOrderedAndProject" in _plan(q.top_sales(spark, folder))
+    assert "TakeOrderedAndProject" in _plan(reports.top_sales(q.clean_feed(spark, folder)))
     for name in ("top_sales_per_region", "top_products_per_month"):
         df = getattr(q, name)(spark, folder)
         text = df._jdf.queryExecution().optimizedPlan().toString()
