@@ -3,7 +3,9 @@
 The refresh has one shuffle that grows with the input (the exact
 de-duplication). Starting with enough shuffle partitions for the input and
 letting adaptive execution coalesce small ones and split skewed ones keeps
-every task's share of that shuffle within a fixed target, at any scale.
+every task's share of that shuffle within a fixed target, at any scale. For
+small inputs the advisory partition size shrinks so that the CPU-heavy
+stages after the shuffle still use every core.
 """
 
 from __future__ import annotations
@@ -12,7 +14,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
+MB = 1024 * 1024
+DEFAULT_TARGET_BYTES = 256 * MB
+# Columnar, compressed input grows by about this factor once shuffled as rows.
+SHUFFLE_EXPANSION = 3.0
+MAX_PARTITIONS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -23,26 +29,29 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def shuffle_settings(input_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES, min_partitions: int = 200) -> dict[str, str]:
-    """Session settings for a job whose largest shuffle is about ``input_bytes``."""
-    partitions = max(min_partitions, math.ceil(input_bytes / target_bytes))
+def shuffle_settings(input_bytes: int, cores: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> dict[str, str]:
+    """Session settings for a job whose largest shuffle comes from ``input_bytes``
+    of input, run on ``cores`` cores."""
+    shuffle_bytes = input_bytes * SHUFFLE_EXPANSION
+    partitions = min(MAX_PARTITIONS, max(2 * cores, math.ceil(shuffle_bytes / target_bytes)))
+    advisory = int(min(max(target_bytes, shuffle_bytes / MAX_PARTITIONS), max(MB, shuffle_bytes / (2 * cores))))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 512 * 1024 * 1024)),
+        "spark.sql.files.maxPartitionBytes": str(min(target_bytes, 512 * MB)),
     }
 
 
 def size_for(spark: SparkSession, df: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) -> dict[str, str]:
-    """Apply ``shuffle_settings`` for ``df``'s estimated size; returns what was set
-    (nothing when the size is unknown)."""
+    """Apply ``shuffle_settings`` for ``df``'s estimated size on this session's
+    cores; returns what was set (nothing when the size is unknown)."""
     size = estimated_bytes(df)
     if not size:
         return {}
-    settings = shuffle_settings(size, target_bytes)
+    settings = shuffle_settings(size, spark.sparkContext.defaultParallelism, target_bytes)
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings

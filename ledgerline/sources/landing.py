@@ -2,15 +2,16 @@
 
 A landed file is its lines in ``line_no`` order, line 0 being the header.
 Lines are split into fields with Spark's regular-expression functions, so
-parsing stays inside generated code; every step is a per-line projection or
-a per-file aggregate. A file is bounded in size (it is one extract), and the
-per-file aggregates are partial aggregates, so no step needs a whole file on
-one task.
+parsing stays inside generated code. The lines are hash-partitioned by file
+once; removing copied lines, finding each file's header (a window over the
+file), binding fields and the per-file checks all reuse that partitioning,
+so the whole check needs a single shuffle of the lines. A landed file is one
+extract of bounded size, so holding a file in one task is safe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -111,23 +112,28 @@ def split_csv_line(text: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their fields; exact copies of a (file_id, line_no) row count once."""
-    return lines.select("file_id", "line_no", "text").distinct().withColumn("fields", split_csv_line(F.col("text")))
+    """Lines with their fields and their file's header fields.
 
-
-def _headers(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("line_no") == 0).select("file_id", F.col("fields").alias("header"))
+    Exact copies of a (file_id, line_no) row count once. Partitioned by
+    ``file_id``; a file without a line 0 has a null header.
+    """
+    # An explicit partition count keeps adaptive execution from merging the
+    # files into one task: the per-line parsing is CPU work, not bytes.
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = lines.select("file_id", "line_no", "text").repartition(parts, "file_id").dropDuplicates(["file_id", "line_no"])
+    fields = distinct.withColumn("fields", split_csv_line(F.col("text")))
+    header = F.first(F.when(F.col("line_no") == 0, F.col("fields")), ignorenulls=True).over(Window.partitionBy("file_id"))
+    return fields.withColumn("header", header)
 
 
 def _bound(parsed: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Non-empty data lines with the sales fields bound to the header by name."""
     data = parsed.filter((F.col("line_no") >= 1) & (F.col("text") != ""))
-    joined = data.join(_headers(parsed), "file_id", "left")
 
     def field(name: str) -> Column:
         return nullify_tokens(F.get(F.col("fields"), F.array_position(F.col("header"), name) - 1), tokens)
 
-    return joined.select(
+    return data.select(
         "file_id",
         "line_no",
         F.size("fields").alias("_n_fields"),
@@ -137,31 +143,30 @@ def _bound(parsed: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
 
 
 def _status(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    bound = _bound(parsed)
-    bad_number = (F.col("cantidad").isNotNull() & ~quantity_is_valid("cantidad")) | (
-        F.col("precio_unitario").isNotNull() & ~price_is_valid("precio_unitario")
-    )
-    per_file = bound.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("_n_fields") != F.col("_n_header")).alias("_bad_fields"),
-        F.count_if(bad_number).alias("_bad_numbers"),
-    )
     header_ok = F.lit(True)
     for c in SALES_COLUMNS:
         header_ok = header_ok & F.coalesce(F.array_contains(F.col("header"), c), F.lit(False))
-    return (
-        files.join(_headers(parsed), "file_id", "left")
-        .join(per_file, "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            F.when(~header_ok, F.lit(BAD_HEADER))
-            .when(F.coalesce(F.col("_bad_fields"), F.lit(0)) > 0, F.lit(BAD_FIELD_COUNT))
-            .when(F.coalesce(F.col("_bad_numbers"), F.lit(0)) > 0, F.lit(BAD_NUMBER))
-            .otherwise(F.lit(VALID))
-            .alias("status"),
-            F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
-        )
+    data = (F.col("line_no") >= 1) & (F.col("text") != "")
+    n_fields, n_header = F.size("fields"), F.size("header")
+    bound = {c: nullify_tokens(F.get(F.col("fields"), F.array_position(F.col("header"), c) - 1)) for c in ("cantidad", "precio_unitario")}
+    bad_number = (bound["cantidad"].isNotNull() & ~quantity_is_valid(bound["cantidad"])) | (
+        bound["precio_unitario"].isNotNull() & ~price_is_valid(bound["precio_unitario"])
+    )
+    per_file = parsed.groupBy("file_id").agg(
+        F.count_if(data).alias("data_lines"),
+        F.bool_and(header_ok).alias("_header_ok"),
+        F.count_if(data & (n_fields != n_header)).alias("_bad_fields"),
+        F.count_if(data & bad_number).alias("_bad_numbers"),
+    )
+    return files.select("file_id", "file_name").join(per_file, "file_id", "left").select(
+        "file_id",
+        "file_name",
+        F.when(~F.coalesce(F.col("_header_ok"), F.lit(False)), F.lit(BAD_HEADER))
+        .when(F.col("_bad_fields") > 0, F.lit(BAD_FIELD_COUNT))
+        .when(F.col("_bad_numbers") > 0, F.lit(BAD_NUMBER))
+        .otherwise(F.lit(VALID))
+        .alias("status"),
+        F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
     )
 
 
