@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import line_amount, round_money, sale_date
+from ledgerline.functions import SALES_COLUMNS, has_null, line_amount, round_money, sale_date
 from ledgerline.operators.cleaning import CLEAN_ROWS_SQL, CONFORMED_FEED_SQL, utc_date_sql
 
 
@@ -250,8 +250,6 @@ def top_sales_from_rows(conformed: DataFrame, k: int = 10, widen_limit: int = 10
     crowd the top. Past ``widen_limit`` it falls back to ``top_sales`` over
     the full clean table, so the result is exact in every case.
     """
-    from ledgerline.functions import SALES_COLUMNS, has_null
-
     order = [F.desc("venta_total"), "fecha", "region", "producto", "cantidad", "precio_unitario"]
     complete = conformed.filter(~has_null()).select(*SALES_COLUMNS, line_amount().alias("venta_total"))
     out_cols = ["fecha", "region", "producto", "venta_total"]
