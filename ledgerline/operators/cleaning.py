@@ -154,14 +154,16 @@ def duplicate_rows(conformed: DataFrame, cols=SALES_COLUMNS, order_col: str = "r
 
     Only groups with two or more copies can contribute, so the rows are joined
     (null-safe, on all of ``cols``) to those groups alone. The join is a
-    shuffle join on the group values; a group of copies holding a large share
-    of the input is one skewed key on the probe side, which adaptive execution
-    splits across tasks while the build side holds one row per key.
+    shuffled hash join built on the repeated groups: one row per group, a
+    small share of every partition, so no sort of the input is needed. A
+    group of copies holding a large share of the input is one skewed key on
+    the probe side only, which adaptive execution splits across tasks.
     """
     repeated = (
         group_rows(conformed, cols, order_col)
         .filter(F.col("copies") >= 2)
         .select(*[F.col(c).alias(f"_g_{c}") for c in cols], "first_row_pos")
+        .hint("shuffle_hash")
     )
     cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in cols]
     return (
