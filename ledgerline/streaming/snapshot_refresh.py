@@ -16,7 +16,9 @@ file; a snapshot file is one bounded extract) and hands each micro-batch to
    batch itself, in landing order;
 3. writes the clean rows and monthly summary of the newest accepted file of
    the batch under ``runs/batch=<id>/``;
-4. writes the batch's log rows under ``log/batch_id=<id>/`` -- this write
+4. writes the rejected files with the reason (``bad_header``,
+   ``bad_field_count``, ``bad_number``) under ``quarantine/batch_id=<id>/``;
+5. writes the batch's log rows under ``log/batch_id=<id>/`` -- this write
    publishes the batch.
 
 Outputs of a batch go to folders named by the batch id and are written in
@@ -68,15 +70,23 @@ def _log_path(out: str) -> str:
     return f"{out.rstrip('/')}/log"
 
 
+def _quarantine_path(out: str) -> str:
+    return f"{out.rstrip('/')}/quarantine"
+
+
 def _run_path(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/runs/batch={batch_id}"
 
 
+QUARANTINE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, reason string"
+
+
 def _init_log(spark: SparkSession, out: str) -> None:
-    """Create the (empty) log folder so that readers always find it."""
-    spark.createDataFrame([], LOG_SCHEMA + ", batch_id bigint").write.mode("append").partitionBy(
-        "batch_id"
-    ).parquet(_log_path(out))
+    """Create the (empty) log and quarantine folders so that readers always find them."""
+    for path, schema in ((_log_path(out), LOG_SCHEMA), (_quarantine_path(out), QUARANTINE_SCHEMA)):
+        spark.createDataFrame([], schema + ", batch_id bigint").write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(path)
 
 
 def read_log(spark: SparkSession, out: str, before_batch: int | None = None) -> DataFrame:
@@ -114,7 +124,7 @@ def process_batch(
         statuses = (
             snapshots.arrival_statuses(history.unionByName(new))
             .filter(F.col("_new"))
-            .select("file_id", "file_name", "landed_at", "status")
+            .select("file_id", "file_name", "landed_at", "status", "check")
             .persist()
         )
         accepted = statuses.filter(F.col("status") == snapshots.ACCEPTED).select("file_id", "file_name")
@@ -143,6 +153,10 @@ def process_batch(
             clean.write.mode("overwrite").parquet(f"{run}/clean")
             clean_back = spark.read.parquet(f"{run}/clean")
             monthly_summary(clean_back).write.mode("overwrite").parquet(f"{run}/summary")
+        quarantine = statuses.filter(F.col("status") == snapshots.REJECTED).select(
+            "file_id", "file_name", "landed_at", F.col("check").alias("reason")
+        )
+        quarantine.write.mode("overwrite").parquet(f"{_quarantine_path(out)}/batch_id={batch_id}")
         log.write.mode("overwrite").parquet(f"{_log_path(out)}/batch_id={batch_id}")
         if newest:
             if clean_table:
@@ -230,6 +244,14 @@ def file_log(spark: SparkSession, out: str) -> DataFrame:
     return read_log(spark, out).drop("batch_id")
 
 
+def quarantined_files(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected arrivals with the reason their file check gave; only batches
+    that were published (have log rows) count."""
+    rows = spark.read.schema(QUARANTINE_SCHEMA + ", batch_id bigint").parquet(_quarantine_path(out))
+    published = read_log(spark, out).select("batch_id").distinct()
+    return rows.join(published, "batch_id", "left_semi").drop("batch_id")
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command line: ``python -m ledgerline.streaming.snapshot_refresh LANDING OUTPUT CHECKPOINT``."""
     import argparse

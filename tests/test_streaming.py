@@ -53,3 +53,4 @@ def test_snapshots_replace_each_other(spark):
         4: ("accepted", 10, 6), 5: ("rejected", None, None),
     }
     assert sorted(tuple(r) for r in stream.published_clean_rows(spark, out).collect())[0] == ("10/02/2025", "Sur", "P2", 4, 2.5)
+    assert [(r["file_id"], r["reason"]) for r in stream.quarantined_files(spark, out).collect()] == [(5, "bad_number")]
