@@ -51,46 +51,57 @@ def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed row bound to the typed sales schema (fails on an invalid number)."""
     return conformed_feed(spark, folder)
 
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC year and month of every distinct sale date text, null when not a valid date."""
     return reports.date_parts(conformed_feed(spark, folder))
 
 
 def line_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity times unit price of every feed row, repeats and nulls kept."""
     return reports.line_amounts(conformed_feed(spark, folder))
 
 
 def require_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Null values per required sales column, before any cleaning."""
     return conform.null_counts(conformed_feed(spark, folder))
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean sales rows: one per distinct complete sale."""
     return clean_feed(spark, folder)
 
 
 def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """The first row (smallest position) of every group of equal rows."""
     return cleaning.dedup_exact(conformed_feed(spark, folder))
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that exact de-duplication removes."""
     return cleaning.duplicate_rows(conformed_feed(spark, folder))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every group of two or more equal rows, with its size and first position."""
     return cleaning.duplicate_groups(conformed_feed(spark, folder))
 
 
 def drop_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows without any missing sales value, repeats kept."""
     return cleaning.drop_nulls(conformed_feed(spark, folder))
 
 
 def null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine list: one row per group holding a null, naming the null columns."""
     return cleaning.null_rows(conformed_feed(spark, folder))
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-row count report of a refresh."""
     return cleaning.run_counts(conformed_feed(spark, folder))
 
 
@@ -100,14 +111,17 @@ def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undated_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales whose date text gives no year and month."""
     return reports.undated_sales(clean_feed(spark, folder))
 
 
 def product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and revenue per product, highest revenue first."""
     return reports.product_totals(clean_feed(spark, folder))
 
 
 def region_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sale amount per region."""
     return reports.region_average(clean_feed(spark, folder))
 
 
@@ -128,22 +142,27 @@ def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and revenue per product and month."""
     return reports.monthly_product_totals(clean_feed(spark, folder))
 
 
 def region_product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, units and revenue per region and product."""
     return reports.region_product_totals(clean_feed(spark, folder))
 
 
 def top_sales_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest sales of every region, ranked."""
     return reports.top_sales_per_region(clean_feed(spark, folder))
 
 
 def monthly_region_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sale amount per region and month."""
     return reports.monthly_region_average(clean_feed(spark, folder))
 
 
 def top_products_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with most revenue in every month, ranked."""
     return reports.top_products_per_month(clean_feed(spark, folder))
 
 
@@ -220,14 +239,17 @@ def _landing(spark: SparkSession, folder: str):
 
 
 def landing_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Status and data line count of every landed file."""
     return landing.landing_file_check(*_landing(spark, folder))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Text rows of every landed file with a usable header and field counts."""
     return landing.landing_rows(*_landing(spark, folder))
 
 
 def snapshot_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue summary of every valid first arrival, tagged with its name."""
     return snapshots.snapshot_summaries(*_landing(spark, folder))
 
 
