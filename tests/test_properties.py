@@ -75,3 +75,30 @@ def test_cleaning_matches_model(spark, rows):
     for r in reports.monthly_summary(clean_df).collect():
         assert abs(r["total_ventas"] - summary[(r["region"], r["anio"], r["mes"])]) <= 0.011
     assert len(summary) == got["summary_rows"]
+
+
+def _csv_line(fields):
+    """One CSV line as a standard writer would produce it for ``fields``."""
+    import csv
+    import io
+
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="").writerow(fields)
+    return buf.getvalue()
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"ñ½×🙂.-')), min_size=0, max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=6), min_size=1, max_size=30))
+def test_csv_split_matches_python_csv(spark, lines):
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources.landing import split_csv_line
+
+    texts = [_csv_line(f) for f in lines]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["f"] for r in df.select("i", split_csv_line(F.col("t")).alias("f")).collect()}
+    for i, fields in enumerate(lines):
+        assert got[i] == fields, (texts[i], got[i], fields)
