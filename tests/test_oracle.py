@@ -115,3 +115,12 @@ def test_workbook_export_manifest(spark, folder, duck):
     manifest = {r["region"]: r["data_rows"] for r in q.workbook_export(spark, folder).collect()}
     want = dict(duck.execute(f"SELECT region, count(*) FROM ({reports.MONTHLY_REVENUE_SQL}) s GROUP BY region").fetchall())
     assert manifest == want
+
+
+def test_refresh_counts_equal_run_counts(spark, folder):
+    from ledgerline.plans import refresh, workspace
+    from ledgerline.sources.feed import read_feed, table_path
+
+    raw = read_feed(spark, table_path(folder, "feed_rows"))
+    result = refresh.full_refresh(spark, raw, workspace.new_run_folder(spark, "t"))
+    assert result.counts == q.run_counts(spark, folder).first().asDict()
