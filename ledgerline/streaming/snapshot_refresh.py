@@ -1,7 +1,8 @@
 """Streaming refresh over a landing folder of snapshot files.
 
 Layout: every arrival is delivered into its own subfolder of the landing
-folder, named by its numeric arrival id, and keeps its file name
+folder, named by its numeric arrival id (other names get a hash of the
+path as id), and keeps its file name
 (``<landing>/<arrival id>/ventas_YYYYMMDD_0800.csv``); its landing time is
 the file's modification time. A second delivery of a name therefore is a
 new path the stream sees, and can be logged as a repeated name.
@@ -53,7 +54,8 @@ def landed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines (``file_id``, ``line_no``, ``text``) from ``binaryFile`` rows."""
     parts = F.split(F.col("path"), "/")
     meta = files.select(
-        F.element_at(parts, -2).try_cast("bigint").alias("file_id"),
+        # The arrival folder's numeric name, or a 64-bit hash of the path.
+        F.coalesce(F.element_at(parts, -2).try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
         F.element_at(parts, -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content"),
