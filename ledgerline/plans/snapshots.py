@@ -117,7 +117,7 @@ ORDER BY region, anio NULLS FIRST, mes NULLS FIRST
 """
 
 
-def arrival_statuses(arrivals: DataFrame) -> DataFrame:
+def arrival_statuses(arrivals: DataFrame, order=("landed_at", "file_id")) -> DataFrame:
     """Status of every arrival from its file check and the arrivals before it.
 
     ``arrivals`` has ``file_id``, ``file_name``, ``landed_at`` and ``check``
@@ -125,10 +125,11 @@ def arrival_statuses(arrivals: DataFrame) -> DataFrame:
     first of its name and valid; a candidate is accepted exactly when its
     name is greater than the names of all earlier candidates, which equals
     "greater than every earlier accepted name" because accepted names only
-    grow. Ties in ``landed_at`` are broken by ``file_id``.
+    grow. Arrivals are taken in ``order`` (landing time, ties broken by
+    ``file_id``, by default).
     """
-    by_name = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
-    before = Window.orderBy("landed_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_name = Window.partitionBy("file_name").orderBy(*order)
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     first = F.row_number().over(by_name) == 1
     marked = arrivals.withColumn("_first", first).withColumn(
         "_candidate", F.col("_first") & (F.col("check") == VALID)

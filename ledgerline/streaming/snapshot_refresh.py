@@ -123,8 +123,10 @@ def process_batch(
             F.lit(False).alias("_new"),
         )
         new = arrivals.join(checked, "file_id", "left").withColumn("_new", F.lit(True))
+        # Everything logged by earlier batches comes first, whatever the file
+        # times of this batch say.
         statuses = (
-            snapshots.arrival_statuses(history.unionByName(new))
+            snapshots.arrival_statuses(history.unionByName(new), order=("_new", "landed_at", "file_id"))
             .filter(F.col("_new"))
             .select("file_id", "file_name", "landed_at", "status", "check")
             .persist()

@@ -37,6 +37,8 @@ def test_snapshots_replace_each_other(spark):
     _land(landing, 2, "s1.csv", DIRTY, 1_700_000_100)
     # A late file with an older name never replaces the published one.
     _land(landing, 3, "s0.csv", DIRTY, 1_700_000_200)
+    # Nor does one whose file time is older than what was already processed.
+    _land(landing, 6, "s0b.csv", DIRTY, 1_600_000_000)
     stream.run_snapshot_refresh(spark, landing, out, ckpt)
     assert len(_summary(spark, out)) == 5
 
@@ -50,7 +52,7 @@ def test_snapshots_replace_each_other(spark):
     log = {r["file_id"]: (r["status"], r["rows_read"], r["clean_rows"]) for r in stream.file_log(spark, out).collect()}
     assert log == {
         1: ("accepted", 6, 6), 2: ("seen_name", None, None), 3: ("older", None, None),
-        4: ("accepted", 10, 6), 5: ("rejected", None, None),
+        4: ("accepted", 10, 6), 5: ("rejected", None, None), 6: ("older", None, None),
     }
     assert sorted(tuple(r) for r in stream.published_clean_rows(spark, out).collect())[0] == ("10/02/2025", "Sur", "P2", 4, 2.5)
     assert [(r["file_id"], r["reason"]) for r in stream.quarantined_files(spark, out).collect()] == [(5, "bad_number")]
