@@ -262,3 +262,40 @@ def top_sales_from_rows(conformed: DataFrame, k: int = 10, widen_limit: int = 10
         m *= 10
     clean = conformed.filter(~has_null()).select(*SALES_COLUMNS).distinct()
     return top_sales(clean, k)
+
+
+def top_sales_per_region_from_rows(
+    conformed: DataFrame, staging: str, k: int = 10, widen_limit: int = 100_000
+) -> DataFrame:
+    """``top_sales_per_region`` computed from conformed rows without
+    de-duplicating them all.
+
+    Complete rows are ranked per region with ``row_number() <= m``, which
+    Spark plans as a partial top-``m`` per task before the shuffle, so even a
+    group of copies holding a third of all rows forwards at most ``m`` rows
+    per task. Only those candidates are de-duplicated; they are written once
+    to ``staging`` (a new folder on shared storage) so the check and the
+    result read them without recomputation. A region is settled when its
+    candidates hold ``k`` distinct rows or fewer than ``m`` rows in all; ``m``
+    grows tenfold until every region is settled, and past ``widen_limit`` the
+    full clean table is ranked instead, so the result is exact in every case.
+    """
+    keys = [F.desc("venta_total"), "fecha", "producto", "cantidad", "precio_unitario"]
+    complete = conformed.filter(~has_null()).select(*SALES_COLUMNS, line_amount().alias("venta_total"))
+    m = max(k, 1) * 10
+    attempt = 0
+    while m <= widen_limit:
+        ranked = complete.withColumn("_r", F.row_number().over(Window.partitionBy("region").orderBy(*keys)))
+        path = f"{staging.rstrip('/')}/candidates_{attempt}"
+        ranked.filter(F.col("_r") <= m).drop("_r").write.mode("errorifexists").parquet(path)
+        candidates = complete.sparkSession.read.parquet(path)
+        per_region = candidates.groupBy("region").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_distinct(*SALES_COLUMNS).alias("_distinct"),
+        )
+        unsettled = per_region.filter((F.col("_distinct") < k) & (F.col("_rows") >= m)).limit(1).collect()
+        if not unsettled:
+            return top_sales_per_region(candidates.select(*SALES_COLUMNS).distinct(), k)
+        m *= 10
+        attempt += 1
+    return top_sales_per_region(conformed.filter(~has_null()).select(*SALES_COLUMNS).distinct(), k)

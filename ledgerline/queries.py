@@ -152,8 +152,10 @@ def region_product_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_sales_per_region(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten largest sales of every region, ranked."""
-    return reports.top_sales_per_region(clean_feed(spark, folder))
+    """The ten largest sales of every region, ranked, from a partial per-region
+    top-k of the complete rows (no de-duplication of the whole feed)."""
+    staging = workspace.new_run_folder(spark, "top_sales_per_region")
+    return reports.top_sales_per_region_from_rows(conformed_feed(spark, folder), staging, 10)
 
 
 def monthly_region_average(spark: SparkSession, folder: str) -> DataFrame:

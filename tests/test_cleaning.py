@@ -138,3 +138,18 @@ def test_top_sales_from_rows_matches_clean_table_version(spark):
         assert got == want
     assert [tuple(r) for r in reports.top_sales_from_rows(conformed(spark, MINI), 10).collect()] == [
         tuple(r) for r in reports.top_sales(cleaning.clean_table(conformed(spark, MINI)), 10).collect()]
+
+
+def test_top_sales_per_region_from_rows_matches_clean_table_version(spark):
+    from ledgerline.plans import workspace
+
+    # Made-up input: one region's top sale repeated 300 times, ties, nulls.
+    rows = [("2025-01-10", "Norte", "P1", "10", "100.0")] * 300
+    rows += [("2025-01-%02d" % (i % 28 + 1), ["Sur", "Este", "Norte"][i % 3], f"P{i % 9}", str(i % 5 + 1), "%.2f" % (i % 17 + 0.5))
+             for i in range(240)]
+    rows += [("2025-01-05", "Oeste", "P1", "2", "10.0"), ("2025-01-05", "Oeste", "P1", "4", "5.0"), (None, "Sur", "P1", "99", "99")]
+    c = conformed(spark, rows, 4)
+    want = sorted(tuple(r) for r in reports.top_sales_per_region(cleaning.clean_table(c), 10).collect())
+    for widen in (100_000, 150):
+        got = reports.top_sales_per_region_from_rows(c, workspace.new_run_folder(spark, "t"), 10, widen_limit=widen)
+        assert sorted(tuple(r) for r in got.collect()) == want
