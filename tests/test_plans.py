@@ -38,3 +38,20 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(q.product_totals(spark, folder))
     assert "nota" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "source_file" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_repeated_rows_use_a_hash_join(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    plan = _plan(q.duplicate_rows(spark, folder))
+    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_per_region_candidates_are_limited_before_the_shuffle(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    conformed = q.conformed_feed(spark, os.path.join(data_dir, "sf0.001"))
+    ranked = conformed.withColumn("_r", F.row_number().over(Window.partitionBy("region").orderBy(F.desc("cantidad"))))
+    text = ranked.filter(F.col("_r") <= 100)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("WindowGroupLimit") >= 2
