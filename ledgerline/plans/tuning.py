@@ -22,11 +22,21 @@ MAX_PARTITIONS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (the file sizes for a plain scan)."""
+    """Total size of the files ``df`` reads (``DataFrame.inputFiles``), or None."""
+    from urllib.parse import unquote, urlparse
+
+    from ledgerline.plans.workspace import filesystem_for
+
+    total = 0
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        for uri in df.inputFiles():
+            parsed = urlparse(uri)
+            path = unquote(parsed.path) if parsed.scheme in ("", "file") else uri
+            filesystem, inner = filesystem_for(path)
+            total += filesystem.get_file_info(inner).size or 0
     except Exception:
         return None
+    return total or None
 
 
 def shuffle_settings(input_bytes: int, cores: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> dict[str, str]:
