@@ -55,3 +55,16 @@ def test_per_region_candidates_are_limited_before_the_shuffle(spark, data_dir):
     ranked = conformed.withColumn("_r", F.row_number().over(Window.partitionBy("region").orderBy(F.desc("cantidad"))))
     text = ranked.filter(F.col("_r") <= 100)._jdf.queryExecution().executedPlan().toString()
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_refresh_scan_reads_only_the_sales_columns(spark, data_dir):
+    from ledgerline.operators import cleaning, conform
+    from ledgerline.sources.feed import read_feed, table_path
+
+    raw = read_feed(spark, table_path(os.path.join(data_dir, "sf0.001"), "feed_rows"))
+    plan = _plan(cleaning.clean_table(conform.conform_schema(raw, keep=())))
+    schema = plan.split("ReadSchema")[1].split("\n")[0]
+    for c in ("fecha", "region", "producto", "cantidad", "precio_unitario"):
+        assert c in schema
+    for c in ("row_pos", "source_file", "nota"):
+        assert c not in schema
