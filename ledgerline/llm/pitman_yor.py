@@ -33,7 +33,7 @@ from ledgerline.plans import workspace
 
 CONTEXTS = 4096
 FREQUENT = 1 / 1000
-BUCKET_BYTES = 48_000_000  # of text
+BUCKET_BYTES = 24_000_000  # of text
 SWEEPS, SAMPLES = 6, 4
 DISCOUNT, STRENGTH = 0.75, 20.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 100.0
@@ -141,7 +141,7 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in tx.slices(batch.column("text"), 4 * tx.SLICE_BYTES):
+            for piece in tx.slices(batch.column("text")):
                 _, words, context = tokens(piece)
                 order = np.lexsort((context, words, words % np.uint64(buckets)))
                 words, context = words[order], context[order]
@@ -224,7 +224,7 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
         known, base, scores = shared.value
         for batch in batches:
             ids = batch.column("id").fill_null(0).to_numpy()
-            for piece in tx.slices(batch.column("text"), 4 * tx.SLICE_BYTES):
+            for piece in tx.slices(batch.column("text")):
                 text, words, context = tokens(piece)
                 own = ids[piece.first: piece.first + len(piece)]
                 place = np.searchsorted(known, words).clip(0, max(len(known) - 1, 0))
