@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
 
     narrow.mapInArrow(per_slice(sized), "id long, node long, n long").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    nodes = members.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
+    nodes = members.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,38 +272,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), narrow.rdd.getNumPartitions())
     candidates = connected_components(keys.repartition(parts, "key").mapInArrow(met, "a long, b long"))
 
-    # One document's text per set that met another.
-    clustered = candidates.join(nodes.withColumnRenamed("node", "node_id"), candidates["id"] == F.col("node_id"))
-    chosen = clustered.select(nodes["id"].alias("id"), "node_id", F.col("component").alias("cluster"))
+    # One document's text per set that met another. Of n blocks of a large cluster, each meets every other in a
+    # task of the two; with up to two, one task has them all.
+    clustered = nodes.select("id", "n", F.col("node").alias("own")).join(candidates.withColumnRenamed("id", "own"), "own")
+    blocks = clustered.groupBy("component").agg(F.ceil(F.sum("n") * 2 / F.lit(BLOCK_NGRAMS)).cast("int").alias("blocks"))
+    block = F.when(F.col("blocks") > 2, F.pmod(F.xxhash64("own"), F.col("blocks"))).otherwise(0).cast("int")
+    chosen = clustered.join(blocks, "component").select("id", "own", F.col("component").alias("cluster"), "blocks", block.alias("block"))
 
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in tx.slices(batch.column("text")):
                 hashes, sizes = shingle_sets(piece, width)
-                rows = slice(piece.first, piece.first + len(piece))
-                good = set_nodes(hashes, sizes) == batch.column("node_id").to_numpy()[rows]  # not another row of the same id
+                rows = batch.slice(piece.first, len(piece))
+                good = set_nodes(hashes, sizes) == rows.column("own").to_numpy()  # not another row of the same id
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("cluster").slice(piece.first, len(piece)), batch.column("node_id").slice(piece.first, len(piece)),
-                     pa.array(sizes), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
-                    names=["cluster", "node", "n", "ngrams"]).filter(pa.array(good))
-
-    sets = narrow.join(chosen, "id").mapInArrow(fetched, "cluster long, node long, n long, ngrams array<long>")
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["node"])
-    blocks = sets.groupBy("cluster").agg(F.ceil(F.sum("n") * 2 / F.lit(BLOCK_NGRAMS)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # Of n blocks, each meets every other in a task of the two; a single block is a task of its own.
+                    [*(rows.column(c) for c in ("cluster", "blocks", "block", "own")), pa.array(sizes),
+                     pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
+                    names=["cluster", "blocks", "block", "node", "n", "ngrams"]).filter(pa.array(good))
+
+    sets = narrow.join(chosen, "id").mapInArrow(fetched, "cluster long, blocks int, block int, node long, n long, ngrams array<long>")
     other = F.explode(F.when(F.col("blocks") <= 2, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = sets.join(blocks, "cluster").withColumn("block", F.when(F.col("blocks") > 2, block).otherwise(0)).withColumn("other", other)
-    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    dealt = sets.withColumn("other", other).select(
+        "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "n", "ngrams")
 
     def compared(table: pa.Table) -> pa.Table:
         node, n = table.column("node").to_numpy(), table.column("n").to_numpy()
         flat = table.column("ngrams").combine_chunks().flatten().to_numpy().view(np.uint64)
         return pa.table({"a": settle(node, flat, n, percent), "b": node})
 
-    links = dealt.select("cluster", "low", "high", "node", "n", "ngrams").groupBy("cluster", "low", "high").applyInArrow(compared, "a long, b long")
+    links = dealt.groupBy("cluster", "low", "high").applyInArrow(compared, "a long, b long")
     named = nodes.select(F.col("node").alias("b"), F.col("id").alias("id_b"))
     links = links.where("a != b").join(named, "b").join(nodes.select(F.col("node").alias("a"), F.col("id").alias("id_a")), "a")
     linked = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
