@@ -41,6 +41,12 @@ CLASS_GROWTH = 1.4
 #: Up to this size of a class, a part without n-grams may hide a link often enough to deal such sets a second time.
 SECOND_DEAL = 256
 
+#: Slots of a set's sketch, the numbers of its n-grams by hash. Two sets differ in at least as many n-grams as their sketches do.
+SKETCH = 512
+
+#: Sets from this size on have so many parts that a linked pair also meets apart from sets that neither is linked to.
+MANY_PARTS = 100
+
 #: N-grams of a cluster that one task compares at most; a larger cluster is compared in pairs of blocks.
 BLOCK_NGRAMS = 6_000_000
 
@@ -231,11 +237,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         return run
 
     def sized(batch: pa.RecordBatch, piece: tx.TextSlice, hashes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column("id").slice(piece.first, len(piece)), pa.array(set_nodes(hashes, sizes)),
-                                           pa.array(sizes)], names=["id", "node", "n"])
-
-    narrow.mapInArrow(per_slice(sized), "id long, node long, n long").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
+        slot = np.repeat(np.arange(len(piece)), sizes) * SKETCH + (hashes % np.uint64(SKETCH)).astype(np.int64)
+        sketch = np.bincount(slot, minlength=len(piece) * SKETCH).clip(0, 255).astype(np.uint8).tobytes()
+        return pa.RecordBatch.from_arrays(
+            [batch.column("id").slice(piece.first, len(piece)), pa.array(set_nodes(hashes, sizes)), pa.array(sizes),
+             pa.array([sketch[i: i + SKETCH] for i in range(0, len(sketch), SKETCH)], pa.binary())], names=["id", "node", "n", "sketch"])
+
+    narrow.mapInArrow(per_slice(sized), "id long, node long, n long, sketch binary").write.parquet(f"{folder}/members")
+    sketched = spark.read.parquet(f"{folder}/members")
+    members = sketched.select("id", "node", "n")
     nodes = members.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +280,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
 
     keys = narrow.mapInArrow(keyed, "key long, node long")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), narrow.rdd.getNumPartitions())
-    candidates = connected_components(keys.repartition(parts, "key").mapInArrow(met, "a long, b long"))
+    pairs = keys.repartition(parts, "key").mapInArrow(met, "a long, b long").distinct()
+
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
+                    for c in ("sketch_a", "sketch_b"))
+            apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
+            kept = ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1])) | (np.minimum(*sizes) < MANY_PARTS)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    # Sets that share a passage only meet as well; without this they would tie unrelated clusters together.
+    sketches = sketched.select("node", "n", "sketch").dropDuplicates(["node"])
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
+    candidates = connected_components(pairs.mapInArrow(plausible, "a long, b long"))
 
     # One document's text per set that met another. Of n blocks of a large cluster, each meets every other in a
     # task of the two; with up to two, one task has them all.

@@ -227,25 +227,26 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
             for piece in tx.slices(batch.column("text")):
                 text, words, context = tokens(piece)
                 own = ids[piece.first: piece.first + len(piece)]
+                name = int(np.sum(tx.mix(own.view(np.uint64))).view(np.int64))
                 place = np.searchsorted(known, words).clip(0, max(len(known) - 1, 0))
                 hit = known[place] == words if len(known) else np.zeros(len(words), bool)
                 n = len(piece)
                 sums = np.stack([np.bincount(text, minlength=n), np.bincount(text[hit], minlength=n),
                                  np.bincount(text[hit], base[place[hit]], n), np.bincount(text[hit], scores[place[hit], context[hit]], n)], axis=1)
                 # Finished sums travel under a key of their own, below all buckets.
-                made = [(-1 - int(own[0] % (1 << 30)), _raw(own, np.int64), b"", b"", b"", _raw(sums, np.float64))]
+                made = [(-1 - name % (1 << 30), name, _raw(own, np.int64), b"", b"", b"", _raw(sums, np.float64))]
                 text, words, context = text[~hit], words[~hit], context[~hit]
                 bucket = words % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 text, words, context = text[order], words[order], context[order]
                 for b, s in split(bucket[order]):
                     docs, doc = np.unique(text[s], return_inverse=True)
-                    made.append((b, _raw(own[docs], np.int64), _raw(doc, np.uint32), _raw(words[s], np.uint64), _raw(context[s], np.uint16), b""))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), *[pa.binary()] * 5))],
-                                                 names=["bucket", "ids", "docs", "words", "contexts", "sums"])
+                    made.append((b, name, _raw(own[docs], np.int64), _raw(doc, np.uint32), _raw(words[s], np.uint64), _raw(context[s], np.uint16), b""))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int64(), *[pa.binary()] * 5))],
+                                                 names=["bucket", "slice", "ids", "docs", "words", "contexts", "sums"])
 
     def answered(asking: pa.Table, known: pa.Table) -> pa.Table:
-        ids, sums = [np.zeros(0, np.int64)], [np.zeros((0, 4))]
+        sums = []
         row = known.to_pylist()[0] if len(known) else dict.fromkeys(model_columns, b"")
         words, count, parents, pairs, seated = (np.frombuffer(row[n], k) for n, k in zip(
             model_columns, (np.uint64, np.int64, np.float32, np.int64, np.float32)))
@@ -255,25 +256,31 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
         for part in asking.to_batches(max_chunksize=1):
             own, doc, asked_words, context, done = (np.frombuffer(part.column(n)[0].as_py(), k) for n, k in zip(
                 ("ids", "docs", "words", "contexts", "sums"), (np.int64, np.uint32, np.uint64, np.uint16, np.float64)))
-            ids.append(own)
             if len(done):
-                sums.append(done.reshape(-1, 4))
+                sums.append(_raw(done, np.float64))
                 continue
             place = np.searchsorted(words, asked_words)
             place[(place == len(words)) | (np.append(words, np.uint64(0))[place] != asked_words)] = len(words)
             pair = np.searchsorted(pairs[:-1], place * CONTEXTS + context)
             pair[pairs[pair] != place * CONTEXTS + context] = len(pairs) - 1
             scores = chances(seated[pair], parents[place], context)
-            sums.append(np.stack([np.zeros(len(own)), np.bincount(doc, count[place] > 0, len(own)),
-                                  np.bincount(doc, plain(count[place]), len(own)), np.bincount(doc, scores, len(own))], axis=1))
-        every = np.concatenate(sums)
-        return pa.table({"id": np.concatenate(ids), **{n: every[:, i] for i, n in enumerate(("n_tokens", "n_known", "base_score", "score"))}})
-
-    requests = rows.select("id", "text").mapInArrow(asked, "bucket int, ids binary, docs binary, words binary, contexts binary, sums binary")
+            sums.append(_raw(np.stack([np.zeros(len(own)), np.bincount(doc, count[place] > 0, len(own)),
+                                       np.bincount(doc, plain(count[place]), len(own)), np.bincount(doc, scores, len(own))], axis=1), np.float64))
+        return pa.table({"slice": asking.column("slice"), "ids": asking.column("ids"), "sums": pa.array(sums, pa.binary())})
+
+    def added(parts: pa.Table) -> pa.Table:
+        """One row for each text of a slice, from the sums of all buckets."""
+        ids, place = np.unique(_joined(parts.column("ids"), np.int64), return_inverse=True)
+        each = _joined(parts.column("sums"), np.float64).reshape(-1, 4)
+        every = np.stack([np.bincount(place, column, len(ids)) for column in each.T], axis=1)
+        return pa.table({"id": ids, **{n: every[:, i] for i, n in enumerate(("n_tokens", "n_known", "base_score", "score"))}})
+
+    requests = rows.select("id", "text").mapInArrow(asked, "bucket int, slice long, ids binary, docs binary, words binary, contexts binary, sums binary")
     answers = requests.groupBy("bucket").cogroup(model.select("bucket", *model_columns[:5]).groupBy("bucket")).applyInArrow(
-        answered, "id long, n_tokens double, n_known double, base_score double, score double")
+        answered, "slice long, ids binary, sums binary")
+    texts = answers.groupBy("slice").applyInArrow(added, "id long, n_tokens double, n_known double, base_score double, score double")
     sums = [F.sum(n).cast(t).alias(n) for n, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
-    return answers.groupBy(F.col("id").alias(id_column)).agg(*sums).withColumn("train_tokens", F.lit(int(trained)).cast("long"))
+    return texts.groupBy(F.col("id").alias(id_column)).agg(*sums).withColumn("train_tokens", F.lit(int(trained)).cast("long"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
