@@ -17,14 +17,14 @@ NULL_TOKENS = (
 )
 
 # A whole quantity: optional sign, digits, and a fraction that is absent or all zeros.
-QUANTITY_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+QUANTITY_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # A plain decimal price: optional sign, digits with an optional fraction.
-PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A sale date: YYYY-MM-DD, optionally followed by a time of day and a UTC offset.
 DATE_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
-    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$"
+    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
 
 

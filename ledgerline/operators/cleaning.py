@@ -153,17 +153,14 @@ def duplicate_rows(conformed: DataFrame, cols=SALES_COLUMNS, order_col: str = "r
     """Every row that exact de-duplication removes, with its position and values.
 
     Only groups with two or more copies can contribute, so the rows are joined
-    (null-safe, on all of ``cols``) to those groups alone. The join is a
-    shuffled hash join built on the repeated groups: one row per group, a
-    small share of every partition, so no sort of the input is needed. A
-    group of copies holding a large share of the input is one skewed key on
-    the probe side only, which adaptive execution splits across tasks.
+    (null-safe, on all of ``cols``) to those groups alone. A group of copies
+    holding a large share of the input is one skewed key on the input's side
+    only, which adaptive execution splits across tasks.
     """
     repeated = (
         group_rows(conformed, cols, order_col)
         .filter(F.col("copies") >= 2)
         .select(*[F.col(c).alias(f"_g_{c}") for c in cols], "first_row_pos")
-        .hint("shuffle_hash")
     )
     cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in cols]
     return (
@@ -268,22 +265,3 @@ SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_read, CAST(coalesce(sum(n), 0
   CAST((SELECT summary_rows FROM s) AS BIGINT) AS summary_rows
 FROM g
 """
-
-
-def preview_clean_rows(conformed: DataFrame, n: int = 10, cols=SALES_COLUMNS, first_batch: int = 1000) -> DataFrame:
-    """``n`` distinct clean rows (fewer only if there are fewer), without
-    de-duplicating the whole input.
-
-    Any row with no null is a clean row, so it is enough to find ``n``
-    distinct complete rows. Growing prefixes of the complete rows are read
-    (``limit``, which stops each scan task early) until one holds ``n``
-    distinct rows or the rows run out; at most ``n`` rows reach the driver.
-    """
-    complete = conformed.filter(~has_null(cols)).select(*cols)
-    k = max(first_batch, n)
-    while True:
-        prefix = complete.limit(k)
-        rows = prefix.distinct().limit(n).collect()
-        if len(rows) >= n or prefix.count() < k:
-            return conformed.sparkSession.createDataFrame(rows, complete.schema)
-        k *= 10

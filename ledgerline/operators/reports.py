@@ -199,12 +199,24 @@ def top_sales(clean: DataFrame, k: int = 10) -> DataFrame:
     return sort_rows(amounts, F.desc("venta_total"), "fecha", "region", "producto").limit(k)
 
 
+#: Parts of a region that are ranked separately.
+REGION_PARTS = 256
+
+
 def top_sales_per_region(clean: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` largest sales of every region, ranked from 1."""
+    """The ``k`` largest sales of every region, ranked from 1.
+
+    There are few regions, so each is first ranked in ``REGION_PARTS`` parts
+    and only the parts' largest sales meet in the region's own task.
+    """
     amounts = clean.select("region", "fecha", "producto", line_amount().alias("venta_total"))
-    w = Window.partitionBy("region").orderBy(F.desc("venta_total"), "fecha", "producto")
+    order = [F.desc("venta_total"), "fecha", "producto"]
+    part = F.pmod(F.xxhash64("fecha", "producto", "venta_total"), F.lit(REGION_PARTS))
+    in_part = F.row_number().over(Window.partitionBy("region", "part").orderBy(*order))
+    largest = amounts.withColumn("part", part).withColumn("rank", in_part).filter(F.col("rank") <= k).drop("part", "rank")
+    w = Window.partitionBy("region").orderBy(*order)
     return (
-        amounts.withColumn("rank", F.row_number().over(w))
+        largest.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("region", "rank", "fecha", "producto", "venta_total")
     )
@@ -237,65 +249,3 @@ def preview_rows(clean: DataFrame, n: int = 10, order_by=None) -> DataFrame:
 def undated_sales(clean: DataFrame) -> DataFrame:
     """Clean sales whose date text gives no year and month."""
     return clean.filter(sale_date(F.col("fecha")).isNull())
-
-
-def top_sales_from_rows(conformed: DataFrame, k: int = 10, widen_limit: int = 100_000) -> DataFrame:
-    """``top_sales`` computed from conformed rows without de-duplicating them all.
-
-    Copies of a row are equal in every sort key, so the ``k`` largest clean
-    sales are the first ``k`` distinct rows of the complete rows in sale
-    order. Each step takes the top ``m`` complete rows (a partial top-``m``
-    in every scan task, no shuffle of the input), de-duplicates only those
-    and brings back at most ``k`` rows; ``m`` grows tenfold while repeats
-    crowd the top. Past ``widen_limit`` it falls back to ``top_sales`` over
-    the full clean table, so the result is exact in every case.
-    """
-    order = [F.desc("venta_total"), "fecha", "region", "producto", "cantidad", "precio_unitario"]
-    complete = conformed.filter(~has_null()).select(*SALES_COLUMNS, line_amount().alias("venta_total"))
-    out_cols = ["fecha", "region", "producto", "venta_total"]
-    m = max(k, 1) * 10
-    while m <= widen_limit:
-        head = complete.orderBy(*order).limit(m)
-        rows = sort_rows(head.dropDuplicates(list(SALES_COLUMNS)), *order).limit(k).select(*out_cols).collect()
-        if len(rows) >= k or head.count() < m:
-            return conformed.sparkSession.createDataFrame(rows, complete.select(*out_cols).schema)
-        m *= 10
-    clean = conformed.filter(~has_null()).select(*SALES_COLUMNS).distinct()
-    return top_sales(clean, k)
-
-
-def top_sales_per_region_from_rows(
-    conformed: DataFrame, staging: str, k: int = 10, widen_limit: int = 100_000
-) -> DataFrame:
-    """``top_sales_per_region`` computed from conformed rows without
-    de-duplicating them all.
-
-    Complete rows are ranked per region with ``row_number() <= m``, which
-    Spark plans as a partial top-``m`` per task before the shuffle, so even a
-    group of copies holding a third of all rows forwards at most ``m`` rows
-    per task. Only those candidates are de-duplicated; they are written once
-    to ``staging`` (a new folder on shared storage) so the check and the
-    result read them without recomputation. A region is settled when its
-    candidates hold ``k`` distinct rows or fewer than ``m`` rows in all; ``m``
-    grows tenfold until every region is settled, and past ``widen_limit`` the
-    full clean table is ranked instead, so the result is exact in every case.
-    """
-    keys = [F.desc("venta_total"), "fecha", "producto", "cantidad", "precio_unitario"]
-    complete = conformed.filter(~has_null()).select(*SALES_COLUMNS, line_amount().alias("venta_total"))
-    m = max(k, 1) * 10
-    attempt = 0
-    while m <= widen_limit:
-        ranked = complete.withColumn("_r", F.row_number().over(Window.partitionBy("region").orderBy(*keys)))
-        path = f"{staging.rstrip('/')}/candidates_{attempt}"
-        ranked.filter(F.col("_r") <= m).drop("_r").write.mode("errorifexists").parquet(path)
-        candidates = complete.sparkSession.read.parquet(path)
-        per_region = candidates.groupBy("region").agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_distinct(*SALES_COLUMNS).alias("_distinct"),
-        )
-        unsettled = per_region.filter((F.col("_distinct") < k) & (F.col("_rows") >= m)).limit(1).collect()
-        if not unsettled:
-            return top_sales_per_region(candidates.select(*SALES_COLUMNS).distinct(), k)
-        m *= 10
-        attempt += 1
-    return top_sales_per_region(conformed.filter(~has_null()).select(*SALES_COLUMNS).distinct(), k)

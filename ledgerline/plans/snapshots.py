@@ -195,7 +195,7 @@ def snapshot_file_log(files: DataFrame, lines: DataFrame) -> DataFrame:
         "file_name",
         "landed_at",
         "status",
-        *[F.when(accepted, F.col(c)).alias(c) for c in ("rows_read", "duplicates_removed", "null_rows_removed", "clean_rows")],
+        *[F.when(accepted, F.coalesce(F.col(c), F.lit(0))).alias(c) for c in ("rows_read", "duplicates_removed", "null_rows_removed", "clean_rows")],
     )
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
-    On a cluster this is shared storage every executor can reach. Only when
-    the setting is absent (a local session, as in tests) is a fresh local
-    folder created and set as the session's checkpoint folder.
+    On a cluster this is shared storage every executor can reach. Without
+    the setting a local session, as in tests, gets a fresh local folder,
+    which is set as its checkpoint folder; on a cluster that is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerline-")
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)

@@ -126,13 +126,13 @@ def region_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten largest clean sales, from a partial top-k of the complete rows."""
-    return reports.top_sales_from_rows(conformed_feed(spark, folder), 10)
+    """The ten largest clean sales."""
+    return reports.top_sales(clean_feed(spark, folder), 10)
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten distinct clean rows, found without de-duplicating the whole feed."""
-    return cleaning.preview_clean_rows(conformed_feed(spark, folder), 10)
+    """Ten distinct clean rows."""
+    return reports.preview_rows(clean_feed(spark, folder), 10)
 
 
 def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,10 +152,8 @@ def region_product_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_sales_per_region(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten largest sales of every region, ranked, from a partial per-region
-    top-k of the complete rows (no de-duplication of the whole feed)."""
-    staging = workspace.new_run_folder(spark, "top_sales_per_region")
-    return reports.top_sales_per_region_from_rows(conformed_feed(spark, folder), staging, 10)
+    """The ten largest sales of every region, ranked."""
+    return reports.top_sales_per_region(clean_feed(spark, folder), 10)
 
 
 def monthly_region_average(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,9 +23,10 @@ from ledgerline.functions import (
 )
 
 # One field per match, each preceded by a comma (one is prepended to the
-# line): a double-quoted field with doubled quotes inside, or unquoted text.
+# line): a double-quoted field with doubled quotes inside, and any text that
+# follows its closing quote, or unquoted text.
 # Possessive quantifiers keep long fields from deep regex backtracking.
-_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 # File statuses, in the order they are checked.
 BAD_HEADER = "bad_header"
@@ -35,9 +36,10 @@ VALID = "valid"
 
 # Reference SQL (DuckDB) for one status row per landed file.
 _FIELDS_SQL = """
-list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
-  lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[length(f)] = '"'
-                 THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END)
+list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+  lambda f: CASE WHEN regexp_matches(f, '^"([^"]|"")*"')
+                 THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"', 1), '""', '"') || regexp_extract(f, '^"(?:[^"]|"")*"(.*)$', 1)
+                 ELSE f END)
 """
 _BOUND_LINES_SQL = f"""
 WITH l AS (SELECT DISTINCT file_id, line_no, text FROM landing_lines),
@@ -104,9 +106,9 @@ def split_csv_line(text: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-        inner = f.substr(F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        whole = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
+        inner = F.replace(F.regexp_extract(f, whole, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"') & f.rlike(whole), F.concat(inner, F.regexp_extract(f, whole, 2))).otherwise(f)
 
     return F.transform(fields, unquote)
 

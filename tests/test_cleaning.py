@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import DIRTY, MINI, raw_rows
+from sales_rows import DIRTY, MINI, raw_rows
 from ledgerline.functions import SALES_COLUMNS
 from ledgerline.operators import cleaning, conform, reports
 
@@ -117,39 +117,9 @@ def test_preview_finds_distinct_clean_rows_among_repeats(spark):
     rows += [(None, "Sur", "P2", "1", "1")] * 10
     rows += [("2025-01-%02d" % d, "Sur", "P3", "2", "3.5") for d in range(1, 21)]
     c = conformed(spark, rows, 3)
-    preview = [tuple(r) for r in cleaning.preview_clean_rows(c, 10, first_batch=5).collect()]
+    preview = [tuple(r) for r in reports.preview_rows(cleaning.clean_table(c), 10).collect()]
     clean = {tuple(r) for r in cleaning.clean_table(c).collect()}
     assert len(preview) == 10 and len(set(preview)) == 10 and set(preview) <= clean
     few = conformed(spark, DIRTY)
-    assert sorted(tuple(r) for r in cleaning.preview_clean_rows(few, 10).collect()) == sorted(
+    assert sorted(tuple(r) for r in reports.preview_rows(cleaning.clean_table(few), 10).collect()) == sorted(
         tuple(r) for r in cleaning.clean_table(few).collect())
-
-
-def test_top_sales_from_rows_matches_clean_table_version(spark):
-    # Made-up input: the largest sale repeated 500 times, ties in amount, nulls.
-    rows = [("2025-01-10", "Norte", "P1", "10", "100.0")] * 500
-    rows += [("2025-01-%02d" % (i % 28 + 1), "Sur" if i % 2 else "Este", f"P{i % 9}", str(i % 5 + 1), "%.2f" % (i % 17 + 0.5))
-             for i in range(200)]
-    rows += [("2025-01-05", "Sur", "P1", "2", "10.0"), ("2025-01-05", "Sur", "P1", "4", "5.0"), (None, "Sur", "P1", "99", "99")]
-    c = conformed(spark, rows, 4)
-    want = [tuple(r) for r in reports.top_sales(cleaning.clean_table(c), 10).collect()]
-    for widen in (100_000, 50):
-        got = [tuple(r) for r in reports.top_sales_from_rows(c, 10, widen_limit=widen).collect()]
-        assert got == want
-    assert [tuple(r) for r in reports.top_sales_from_rows(conformed(spark, MINI), 10).collect()] == [
-        tuple(r) for r in reports.top_sales(cleaning.clean_table(conformed(spark, MINI)), 10).collect()]
-
-
-def test_top_sales_per_region_from_rows_matches_clean_table_version(spark):
-    from ledgerline.plans import workspace
-
-    # Made-up input: one region's top sale repeated 300 times, ties, nulls.
-    rows = [("2025-01-10", "Norte", "P1", "10", "100.0")] * 300
-    rows += [("2025-01-%02d" % (i % 28 + 1), ["Sur", "Este", "Norte"][i % 3], f"P{i % 9}", str(i % 5 + 1), "%.2f" % (i % 17 + 0.5))
-             for i in range(240)]
-    rows += [("2025-01-05", "Oeste", "P1", "2", "10.0"), ("2025-01-05", "Oeste", "P1", "4", "5.0"), (None, "Sur", "P1", "99", "99")]
-    c = conformed(spark, rows, 4)
-    want = sorted(tuple(r) for r in reports.top_sales_per_region(cleaning.clean_table(c), 10).collect())
-    for widen in (100_000, 150):
-        got = reports.top_sales_per_region_from_rows(c, workspace.new_run_folder(spark, "t"), 10, widen_limit=widen)
-        assert sorted(tuple(r) for r in got.collect()) == want

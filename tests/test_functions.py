@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import NULL_TOKENS, nullify_tokens, parse_price, parse_quantity, round_money, sale_date
 from ledgerline.operators.conform import MissingColumnError, conform_schema
-from conftest import raw_rows
+from sales_rows import raw_rows
 
 
 def test_null_tokens_exact_match(spark):

@@ -40,13 +40,6 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "source_file" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_repeated_rows_use_a_hash_join(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    plan = _plan(q.duplicate_rows(spark, folder))
-    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
-
-
 def test_per_region_candidates_are_limited_before_the_shuffle(spark, data_dir):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import raw_rows
+from sales_rows import raw_rows
 from ledgerline.functions import NULL_TOKENS
 from ledgerline.operators import cleaning, conform, reports
 

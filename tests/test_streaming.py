@@ -1,6 +1,6 @@
 import os
 
-from conftest import DIRTY, MINI
+from sales_rows import DIRTY, MINI
 from ledgerline.plans import workspace
 from ledgerline.streaming import snapshot_refresh as stream
 
