@@ -11,6 +11,7 @@ from ledgerline.functions.columns import (
     SALES_COLUMNS,
     has_null,
     line_amount,
+    mean_amount,
     null_columns,
     nullify_tokens,
     number_guard,
@@ -24,6 +25,7 @@ from ledgerline.functions.columns import (
     sale_date,
     sale_month,
     sale_year,
+    total_amount,
 )
 
 __all__ = [
@@ -32,6 +34,7 @@ __all__ = [
     "SALES_COLUMNS",
     "has_null",
     "line_amount",
+    "mean_amount",
     "null_columns",
     "nullify_tokens",
     "number_guard",
@@ -45,4 +48,5 @@ __all__ = [
     "sale_date",
     "sale_month",
     "sale_year",
+    "total_amount",
 ]

@@ -151,6 +151,22 @@ def line_amount(quantity: str | Column = "cantidad", price: str | Column = "prec
     return _col(quantity).cast("double") * _col(price)
 
 
+def total_amount(c: str | Column) -> Column:
+    """Aggregate: the sum of double amounts, the same whatever order the rows come in.
+
+    Amounts are added as decimals with ten places and become a double once, at
+    the end. An amount of 10**18 or more fails the job.
+    """
+    c = _col(c)
+    exact = F.coalesce(c.try_cast("decimal(28,10)"), F.raise_error(F.concat(F.lit("amount out of range: "), c.cast("string"))).cast("decimal(28,10)"))
+    return F.sum(F.when(c.isNotNull(), exact)).cast("double")
+
+
+def mean_amount(c: str | Column) -> Column:
+    """Aggregate: the mean of double amounts, the same whatever order the rows come in."""
+    return total_amount(c) / F.count(_col(c))
+
+
 def round_money(c: str | Column) -> Column:
     """Round to cents with halves to even, in double arithmetic (x * 100, rint, / 100)."""
     return F.rint(_col(c) * 100) / 100

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import SALES_COLUMNS, has_null, line_amount, round_money, sale_date
+from ledgerline.functions import line_amount, mean_amount, round_money, sale_date, total_amount
 from ledgerline.operators.cleaning import CLEAN_ROWS_SQL, CONFORMED_FEED_SQL, utc_date_sql
 
 
@@ -144,7 +144,7 @@ def monthly_summary(clean: DataFrame) -> DataFrame:
     summing, with halves to even; rows are ordered by region, year, month.
     """
     dated = with_sale_month(clean).select("region", "anio", "mes", line_amount().alias("amount"))
-    summary = dated.groupBy("region", "anio", "mes").agg(round_money(F.sum("amount")).alias("total_ventas"))
+    summary = dated.groupBy("region", "anio", "mes").agg(round_money(total_amount("amount")).alias("total_ventas"))
     return sort_rows(summary, "region", "anio", "mes")
 
 
@@ -154,14 +154,14 @@ def product_totals(clean: DataFrame) -> DataFrame:
     totals = clean.groupBy("producto").agg(
         F.count(F.lit(1)).alias("transacciones"),
         F.sum("cantidad").cast("bigint").alias("unidades_vendidas"),
-        F.sum(line_amount()).alias("total_ventas"),
+        total_amount(line_amount()).alias("total_ventas"),
     )
     return sort_rows(totals, F.desc("total_ventas"), "producto")
 
 
 def region_average(clean: DataFrame) -> DataFrame:
     """Per region: mean amount of a sale, each sale counting once."""
-    return clean.groupBy("region").agg(F.avg(line_amount()).alias("promedio_venta"))
+    return clean.groupBy("region").agg(mean_amount(line_amount()).alias("promedio_venta"))
 
 
 def region_product_totals(clean: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def region_product_totals(clean: DataFrame) -> DataFrame:
     return clean.groupBy("region", "producto").agg(
         F.count(F.lit(1)).alias("transacciones"),
         F.sum("cantidad").cast("bigint").alias("unidades_vendidas"),
-        F.sum(line_amount()).alias("total_ventas"),
+        total_amount(line_amount()).alias("total_ventas"),
     )
 
 
@@ -178,14 +178,14 @@ def monthly_product_totals(clean: DataFrame) -> DataFrame:
     return with_sale_month(clean).groupBy("producto", "anio", "mes").agg(
         F.count(F.lit(1)).alias("transacciones"),
         F.sum("cantidad").cast("bigint").alias("unidades_vendidas"),
-        F.sum(line_amount()).alias("total_ventas"),
+        total_amount(line_amount()).alias("total_ventas"),
     )
 
 
 def monthly_region_average(clean: DataFrame) -> DataFrame:
     """Per region and month: mean amount of a sale."""
     return with_sale_month(clean).groupBy("region", "anio", "mes").agg(
-        F.avg(line_amount()).alias("promedio_venta")
+        mean_amount(line_amount()).alias("promedio_venta")
     )
 
 
@@ -229,7 +229,7 @@ def top_products_per_month(clean: DataFrame, k: int = 10) -> DataFrame:
     the window only sees one row per product and month.
     """
     per_product = with_sale_month(clean).groupBy("anio", "mes", "producto").agg(
-        F.sum(line_amount()).alias("total_ventas")
+        total_amount(line_amount()).alias("total_ventas")
     )
     w = Window.partitionBy("anio", "mes").orderBy(F.desc("total_ventas"), "producto")
     return (

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import SALES_COLUMNS, has_null, line_amount, round_money
+from ledgerline.functions import SALES_COLUMNS, has_null, line_amount, round_money, total_amount
 from ledgerline.operators.conform import conform_schema
 from ledgerline.operators.reports import with_sale_month
 from ledgerline.operators.cleaning import utc_date_sql
@@ -207,7 +207,7 @@ def clean_rows_per_file(conformed: DataFrame) -> DataFrame:
 def summaries_per_file(clean: DataFrame) -> DataFrame:
     """Monthly revenue by region of every file, rounded to cents."""
     dated = with_sale_month(clean).select("file_name", "region", "anio", "mes", line_amount().alias("amount"))
-    return dated.groupBy("file_name", "region", "anio", "mes").agg(round_money(F.sum("amount")).alias("total_ventas"))
+    return dated.groupBy("file_name", "region", "anio", "mes").agg(round_money(total_amount("amount")).alias("total_ventas"))
 
 
 def snapshot_summaries(files: DataFrame, lines: DataFrame) -> DataFrame:

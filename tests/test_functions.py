@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions import NULL_TOKENS, nullify_tokens, parse_price, parse_quantity, round_money, sale_date
+from ledgerline.functions import (NULL_TOKENS, mean_amount, nullify_tokens, parse_price, parse_quantity, round_money, sale_date,
+                                  total_amount)
 from ledgerline.operators.conform import MissingColumnError, conform_schema
 from sales_rows import raw_rows
 
@@ -114,3 +115,25 @@ def test_invalid_number_fails_even_on_rows_dropped_for_nulls(spark, bad_row):
                cleaning.drop_nulls(conformed), cleaning.run_counts(conformed)):
         with pytest.raises(Exception, match="invalid number"):
             df.collect()
+
+
+def test_revenue_does_not_depend_on_row_order(spark):
+    amounts = [1e16, 0.1, 0.2, -1e16, 0.3, 1e-3, 7e12, 0.7] * 40
+
+    def totals(rows, parts):
+        df = spark.createDataFrame([(a,) for a in rows], "amount double").repartition(parts)
+        return tuple(df.agg(total_amount("amount"), mean_amount("amount")).first())
+
+    found = {totals(rows, parts) for rows in (amounts, amounts[::-1], sorted(amounts)) for parts in (1, 3, 7)}
+    assert found == {(280000000000052.04, 280000000000052.04 / 320)}
+
+
+def test_revenue_out_of_range_fails(spark):
+    df = spark.createDataFrame([(1.0,), (1e19,)], "amount double")
+    with pytest.raises(Exception, match="amount out of range"):
+        df.agg(total_amount("amount")).collect()
+
+
+def test_revenue_of_nothing_is_null(spark):
+    df = spark.createDataFrame([(None,)], "amount double")
+    assert tuple(df.agg(total_amount("amount"), mean_amount("amount")).first()) == (None, None)
