@@ -249,3 +249,40 @@ def preview_rows(clean: DataFrame, n: int = 10, order_by=None) -> DataFrame:
 def undated_sales(clean: DataFrame) -> DataFrame:
     """Clean sales whose date text gives no year and month."""
     return clean.filter(sale_date(F.col("fecha")).isNull())
+
+
+# Reference SQL (DuckDB): price and volume index of every region and month against the year before.
+YEARLY_PRICE_VOLUME_SQL = f"""
+WITH t AS (
+  SELECT region, producto, anio, mes, sum(cantidad) AS units, sum(venta_total) AS revenue
+  FROM ({_DATED_CLEAN_SQL}) d WHERE anio IS NOT NULL GROUP BY ALL
+)
+SELECT t.region, t.anio, t.mes, count(*) AS productos,
+       sum(t.revenue) / sum(t.units * b.revenue / b.units) AS price_index,
+       sum(t.units * b.revenue / b.units) / sum(b.revenue) AS volume_index
+FROM t JOIN t b ON b.region = t.region AND b.producto = t.producto AND b.anio = t.anio - 1 AND b.mes = t.mes
+WHERE t.units > 0 AND t.revenue > 0 AND b.units > 0 AND b.revenue > 0
+GROUP BY t.region, t.anio, t.mes
+"""
+
+
+def price_volume_index(clean: DataFrame) -> DataFrame:
+    """Per region and month: how far prices and units moved revenue against the year before.
+
+    Compared are the products with positive units and revenue in both months.
+    This month's units at last year's prices separate the two effects, so the
+    product of both indexes is the change of revenue. Undated sales are left out.
+    """
+    totals = with_sale_month(clean).filter(F.col("anio").isNotNull()).groupBy("region", "producto", "anio", "mes").agg(
+        F.sum("cantidad").alias("units"), total_amount(line_amount()).alias("revenue")
+    ).filter((F.col("units") > 0) & (F.col("revenue") > 0))
+    before = totals.select(
+        "region", "producto", (F.col("anio") + 1).alias("anio"), "mes",
+        F.col("units").alias("units_before"), F.col("revenue").alias("revenue_before"),
+    )
+    at_old_prices = total_amount(F.col("units") * F.col("revenue_before") / F.col("units_before"))
+    return totals.join(before, ["region", "producto", "anio", "mes"]).groupBy("region", "anio", "mes").agg(
+        F.count(F.lit(1)).alias("productos"),
+        (total_amount("revenue") / at_old_prices).alias("price_index"),
+        (at_old_prices / total_amount("revenue_before")).alias("volume_index"),
+    )

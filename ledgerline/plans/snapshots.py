@@ -144,6 +144,19 @@ def arrival_statuses(arrivals: DataFrame, order=("landed_at", "file_id")) -> Dat
     ).drop("_first", "_candidate", "_prev")
 
 
+def first_valid_files(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The valid first arrival of every name (``file_id``, ``file_name``)."""
+    valid = file_status(parsed, files).filter(F.col("status") == VALID).select("file_id")
+    by_name = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
+    return (
+        files.select("file_id", "file_name", "landed_at")
+        .withColumn("_r", F.row_number().over(by_name))
+        .filter(F.col("_r") == 1)
+        .join(valid, "file_id", "left_semi")
+        .select("file_id", "file_name")
+    )
+
+
 def first_valid_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Conformed rows (with ``file_id`` and ``file_name``) of every valid first
     arrival of a name.
@@ -153,15 +166,7 @@ def first_valid_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     predicates on converted values before the join that drops other files.
     """
     parsed = parse_lines(lines)
-    valid = file_status(parsed, files).filter(F.col("status") == VALID).select("file_id")
-    firsts = (
-        files.select("file_id", "file_name", "landed_at")
-        .withColumn("_r", F.row_number().over(Window.partitionBy("file_name").orderBy("landed_at", "file_id")))
-        .filter(F.col("_r") == 1)
-        .join(valid, "file_id", "left_semi")
-        .select("file_id", "file_name")
-    )
-    rows = bound_rows(parsed).join(firsts, "file_id", "inner")
+    rows = bound_rows(parsed).join(first_valid_files(files, parsed), "file_id", "inner")
     return conform_schema(rows, keep=("file_id", "file_name", "line_no"), strict=False)
 
 
@@ -215,6 +220,49 @@ def snapshot_summaries(files: DataFrame, lines: DataFrame) -> DataFrame:
     return summaries_per_file(clean_rows_per_file(first_valid_rows(files, lines)))
 
 
+# Reference SQL (DuckDB): the runs of successive valid extracts that report each sale.
+SALE_VERSIONS_SQL = f"""
+WITH e AS (
+  SELECT file_name, row_number() OVER (ORDER BY file_name) AS n
+  FROM ({_ARRIVAL_STATUS_SQL}) st WHERE first AND chk = 'valid'
+),
+s AS (
+  SELECT c.*, e.n, e.n - row_number() OVER (
+    PARTITION BY fecha, region, producto, cantidad, precio_unitario ORDER BY e.n) AS run
+  FROM ({_FIRST_VALID_CLEAN_SQL}) c JOIN e USING (file_name)
+),
+r AS (
+  SELECT fecha, region, producto, cantidad, precio_unitario, min(n) AS a, max(n) AS b
+  FROM s GROUP BY fecha, region, producto, cantidad, precio_unitario, run
+)
+SELECT r.fecha, r.region, r.producto, r.cantidad, r.precio_unitario, f.file_name AS valid_from,
+       t.file_name AS valid_to, CAST(b - a + 1 AS BIGINT) AS extracts
+FROM r JOIN e f ON f.n = r.a LEFT JOIN e t ON t.n = r.b + 1
+"""
+
+
+def sales_history(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """From which extract to which each sale was reported.
+
+    The extracts are the valid first arrivals in name order. Each unbroken run
+    of extracts that hold a sale gives one row: ``valid_from`` is the run's
+    first extract, ``valid_to`` the first one after it (null if the sale is
+    still reported), ``extracts`` the run's length. The sales of extract X are
+    thus the rows with ``valid_from <= X`` and ``valid_to`` null or above X.
+    """
+    in_order = Window.orderBy("file_name")  # over the file list, one row per extract
+    extracts = first_valid_files(files, parse_lines(lines)).select(
+        "file_id", F.row_number().over(in_order).alias("n"), F.lead("file_name").over(in_order).alias("next_name")
+    )
+    sales = clean_rows_per_file(first_valid_rows(files, lines)).join(extracts, "file_id")
+    seen = F.row_number().over(Window.partitionBy(*SALES_COLUMNS).orderBy("n"))
+    return sales.withColumn("run", F.col("n") - seen).groupBy(*SALES_COLUMNS, "run").agg(
+        F.min("file_name").alias("valid_from"),
+        F.max_by("next_name", "n").alias("valid_to"),
+        F.count(F.lit(1)).alias("extracts"),
+    ).drop("run")
+
+
 def newest_accepted(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The accepted arrival with the greatest name: zero or one row (file_id, file_name)."""
     log = snapshot_file_log(files, lines).filter(F.col("status") == ACCEPTED)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, conform, reports
+from ledgerline.operators import cleaning, conform, quality, reports
 from ledgerline.plans import refresh, snapshots, workspace
 from ledgerline.sources import csv_files, landing, tables, workbooks
 from ledgerline.sources.feed import read_feed, table_path
@@ -239,8 +239,13 @@ def _landing(spark: SparkSession, folder: str):
 
 
 def landing_file_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Status and data line count of every landed file."""
-    return landing.landing_file_check(*_landing(spark, folder))
+    """Status and data line count of every landed file; the files that aren't valid are copied to a quarantine folder."""
+    files, lines = _landing(spark, folder)
+    run = workspace.new_run_folder(spark, "landing_file_check")
+    landing.landing_file_check(files, lines).write.parquet(f"{run}/checked")
+    checked = spark.read.parquet(f"{run}/checked")
+    landing.quarantine_files(checked, lines, f"{run}/quarantine")
+    return checked
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +268,35 @@ def landing_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.newest_clean_rows(*_landing(spark, folder))
 
 
+def sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history table: from which landed extract to which each sale was reported."""
+    path = workspace.new_run_folder(spark, "sales_history")
+    snapshots.sales_history(*_landing(spark, folder)).write.parquet(path)
+    name = workspace.unique_table_name("historial_ventas")
+    tables.point_table(spark, name, path)
+    return spark.table(name)
+
+
+def out_of_range_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales whose quantity or price is implausible for their product."""
+    return quality.out_of_range_sales(clean_feed(spark, folder))
+
+
+def price_volume_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and month: how far prices and units moved revenue against the year before."""
+    return reports.price_volume_index(clean_feed(spark, folder))
+
+
+def harmonise_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean sales under one spelling per region and product to a table of their own; return the spellings."""
+    run = workspace.new_run_folder(spark, "harmonise_names")
+    clean = clean_feed(spark, folder)
+    quality.preferred_names(clean).write.parquet(f"{run}/names")
+    names = spark.read.parquet(f"{run}/names")
+    tables.table_replace(quality.with_preferred_names(clean, names), workspace.unique_table_name("ventas_armonizadas"), f"{run}/sales")
+    return names
+
+
 def _workbooks(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     out = workspace.new_run_folder(spark, "workbooks")
     summary = reports.monthly_summary(clean_feed(spark, folder))

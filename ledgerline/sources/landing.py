@@ -2,16 +2,15 @@
 
 A landed file is its lines in ``line_no`` order, line 0 being the header.
 Lines are split into fields with Spark's regular-expression functions, so
-parsing stays inside generated code. The lines are hash-partitioned by file
-once; removing copied lines, finding each file's header (a window over the
-file), binding fields and the per-file checks all reuse that partitioning,
-so the whole check needs a single shuffle of the lines. A landed file is one
-extract of bounded size, so holding a file in one task is safe.
+parsing stays inside generated code. Removing copied lines spreads them over
+all tasks, whatever file they belong to. The headers, one row per file, are
+then joined to them; adaptive execution broadcasts the headers if they turn
+out small and splits large files otherwise, so no task has to hold a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -116,16 +115,12 @@ def split_csv_line(text: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with their fields and their file's header fields.
 
-    Exact copies of a (file_id, line_no) row count once. Partitioned by
-    ``file_id``; a file without a line 0 has a null header.
+    Exact copies of a line count once. A file without a line 0 has a null header.
     """
-    # An explicit partition count keeps adaptive execution from merging the
-    # files into one task: the per-line parsing is CPU work, not bytes.
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = lines.select("file_id", "line_no", "text").repartition(parts, "file_id").dropDuplicates(["file_id", "line_no"])
-    fields = distinct.withColumn("fields", split_csv_line(F.col("text")))
-    header = F.first(F.when(F.col("line_no") == 0, F.col("fields")), ignorenulls=True).over(Window.partitionBy("file_id"))
-    return fields.withColumn("header", header)
+    first_lines = lines.filter(F.col("line_no") == 0).groupBy("file_id").agg(F.min("text").alias("first_line"))
+    headers = first_lines.select("file_id", split_csv_line(F.col("first_line")).alias("header"))
+    distinct = lines.select("file_id", "line_no", "text").distinct()
+    return distinct.withColumn("fields", split_csv_line(F.col("text"))).join(headers, "file_id", "left")
 
 
 def _bound(parsed: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
@@ -191,6 +186,15 @@ def landing_file_check(files: DataFrame, lines: DataFrame) -> DataFrame:
     return _status(parse_lines(lines), files)
 
 
+def quarantine_files(checked: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Copy the lines of every file that isn't valid to ``folder``, in one subfolder per status.
+
+    ``checked`` is the result of ``landing_file_check``.
+    """
+    invalid = checked.filter(F.col("status") != VALID).select("file_id", "file_name", "status")
+    lines.select("file_id", "line_no", "text").distinct().join(invalid, "file_id").write.partitionBy("status").parquet(folder)
+
+
 def landing_rows(files: DataFrame, lines: DataFrame, statuses=None) -> DataFrame:
     """Text rows of landed files, bound to each file's header by name.
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import snapshots
+from ledgerline.plans import snapshots, workspace
 from ledgerline.sources import landing
 
 HEADER = "fecha,region,producto,cantidad,precio_unitario"
@@ -61,6 +61,14 @@ def test_file_check_statuses(spark):
     }
 
 
+def test_invalid_files_are_quarantined(spark):
+    f, l = _files(spark, CASES)
+    folder = workspace.new_run_folder(spark, "t")
+    landing.quarantine_files(landing.landing_file_check(f, l), l, folder)
+    kept = {(r["file_id"], r["status"]): r["count"] for r in spark.read.parquet(folder).groupBy("file_id", "status").count().collect()}
+    assert kept == {(2, "bad_header"): 2, (3, "bad_field_count"): 2, (4, "bad_number"): 2}
+
+
 def test_rows_bound_by_header_name(spark):
     f, l = _files(spark, CASES)
     rows = {(r["file_id"], r["line_no"]): tuple(r)[2:] for r in landing.landing_rows(f, l).collect()}
@@ -78,3 +86,11 @@ def test_arrival_log_statuses(spark):
     }
     newest = snapshots.newest_clean_rows(f, l).collect()
     assert sorted(tuple(r) for r in newest) == [("2025-11-02", "Sur", 'P "1", caja', 3, 7.0)]
+
+
+def test_a_sale_that_returns_has_two_versions(spark):
+    sale, other = "2025-11-01,Norte,P1,2,10.5", "2025-11-01,Norte,P1,3,10.5"
+    days = [[sale], [sale, other], [], [sale], [sale, "bad"]]
+    f, l = _files(spark, {i: (f"{i}.csv", f"2025-12-0{i + 1} 08:00:00", [HEADER, *rows]) for i, rows in enumerate(days)})
+    got = {(r["cantidad"], r["valid_from"], r["valid_to"], r["extracts"]) for r in snapshots.sales_history(f, l).collect()}
+    assert got == {(2, "0.csv", "2.csv", 2), (3, "1.csv", "2.csv", 1), (2, "3.csv", None, 1)}

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from ledgerline import queries as q
-from ledgerline.operators import cleaning, reports
+from ledgerline.operators import cleaning, quality, reports
 from ledgerline.plans import snapshots
 from ledgerline.sources import landing
 
@@ -47,6 +47,9 @@ CASES = {
     "table_replace": cleaning.CLEAN_ROWS_SQL,
     "table_query": q.REGION_SALES_SQL,
     "sort_rows": q.SORTED_CLEAN_ROWS_SQL,
+    "sales_history": snapshots.SALE_VERSIONS_SQL,
+    "out_of_range_sales": quality.IMPLAUSIBLE_SALES_SQL,
+    "price_volume_index": reports.YEARLY_PRICE_VOLUME_SQL,
 }
 
 

@@ -25,12 +25,13 @@ def test_snapshots_replace_each_other(spark):
     base = workspace.new_run_folder(spark, "t").replace("file:", "")
     landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
     os.makedirs(landing)
+    named = {"clean_table": workspace.unique_table_name("clean"), "summary_table": workspace.unique_table_name("summary")}
     _land(landing, 1, "s1.csv", MINI, 1_700_000_000)
-    stream.run_snapshot_refresh(spark, landing, out, ckpt)
+    stream.run_snapshot_refresh(spark, landing, out, ckpt, **named)
     assert len(_summary(spark, out)) == 5
 
     # Running again with nothing new changes nothing.
-    stream.run_snapshot_refresh(spark, landing, out, ckpt)
+    stream.run_snapshot_refresh(spark, landing, out, ckpt, **named)
     assert len(_summary(spark, out)) == 5
 
     # A second delivery of the same name is logged and ignored.
@@ -39,13 +40,13 @@ def test_snapshots_replace_each_other(spark):
     _land(landing, 3, "s0.csv", DIRTY, 1_700_000_200)
     # Nor does one whose file time is older than what was already processed.
     _land(landing, 6, "s0b.csv", DIRTY, 1_600_000_000)
-    stream.run_snapshot_refresh(spark, landing, out, ckpt)
+    stream.run_snapshot_refresh(spark, landing, out, ckpt, **named)
     assert len(_summary(spark, out)) == 5
 
     _land(landing, 4, "s2.csv", DIRTY, 1_700_000_300)
     # An invalid newer file is rejected and not published.
     _land(landing, 5, "s3.csv", [("2025-01-01", "Norte", "P1", "2.5", "1")], 1_700_000_400)
-    stream.run_snapshot_refresh(spark, landing, out, ckpt, files_per_batch=1)
+    stream.run_snapshot_refresh(spark, landing, out, ckpt, files_per_batch=1, **named)
     summary = _summary(spark, out)
     assert summary == [("Norte", 2025, 1, 73.5), ("Sur", None, None, 10.0), ("Sur", 2025, 2, -5.0), ("norte", 2025, 1, 21.0)]
 
@@ -56,3 +57,8 @@ def test_snapshots_replace_each_other(spark):
     }
     assert sorted(tuple(r) for r in stream.published_clean_rows(spark, out).collect())[0] == ("10/02/2025", "Sur", "P2", 4, 2.5)
     assert [(r["file_id"], r["reason"]) for r in stream.quarantined_files(spark, out).collect()] == [(5, "bad_number")]
+
+    # The named tables hold what was published last.
+    tables = [stream.published_clean_rows(spark, out), stream.published_summary(spark, out)]
+    for name, published in zip(named.values(), tables):
+        assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, published.collect()))
