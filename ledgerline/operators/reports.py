@@ -276,13 +276,12 @@ def price_volume_index(clean: DataFrame) -> DataFrame:
     totals = with_sale_month(clean).filter(F.col("anio").isNotNull()).groupBy("region", "producto", "anio", "mes").agg(
         F.sum("cantidad").alias("units"), total_amount(line_amount()).alias("revenue")
     ).filter((F.col("units") > 0) & (F.col("revenue") > 0))
-    before = totals.select(
-        "region", "producto", (F.col("anio") + 1).alias("anio"), "mes",
-        F.col("units").alias("units_before"), F.col("revenue").alias("revenue_before"),
-    )
-    at_old_prices = total_amount(F.col("units") * F.col("revenue_before") / F.col("units_before"))
-    return totals.join(before, ["region", "producto", "anio", "mes"]).groupBy("region", "anio", "mes").agg(
+    years = Window.partitionBy("region", "producto", "mes").orderBy("anio")  # one row per year
+    before = F.lag(F.struct("anio", "units", "revenue")).over(years)
+    comparable = totals.withColumn("before", before).filter(F.col("before.anio") == F.col("anio") - 1)
+    at_old_prices = total_amount(F.col("units") * F.col("before.revenue") / F.col("before.units"))
+    return comparable.groupBy("region", "anio", "mes").agg(
         F.count(F.lit(1)).alias("productos"),
         (total_amount("revenue") / at_old_prices).alias("price_index"),
-        (at_old_prices / total_amount("revenue_before")).alias("volume_index"),
+        (at_old_prices / total_amount("before.revenue")).alias("volume_index"),
     )
