@@ -14,8 +14,11 @@ aware of set sizes:
 The boundary is the largest size at which enumerating costs no more than the
 lists. Sets that meet are then compared in full, n-gram by n-gram.
 
-Equal sets are one node from the start. Nodes that meet form clusters; a
-cluster's sets are compared in one task, or block by block if they are many.
+Equal sets are one node from the start. Nodes that meet form clusters, tied
+together by the smallest node at each key. That node may be unlike the others
+there, so no tie is dropped before the sets themselves are compared. A
+cluster's sets are compared in one task; if they are many, each meets only
+those near its own size, block by block if these are still many.
 A comparison takes one set against all others at a time and stops as soon as
 the cluster hangs together.
 """
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +44,7 @@ CLASS_GROWTH = 1.4
 #: Up to this size of a class, a part without n-grams may hide a link often enough to deal such sets a second time.
 SECOND_DEAL = 256
 
-#: Slots of a set's sketch, the numbers of its n-grams by hash. Two sets differ in at least as many n-grams as their sketches do.
-SKETCH = 512
-
-#: Sets from this size on have so many parts that a linked pair also meets apart from sets that neither is linked to.
-MANY_PARTS = 100
-
-#: N-grams of a cluster that one task compares at most; a larger cluster is compared in pairs of blocks.
+#: N-grams of a cluster that one task compares at most; a larger cluster is divided by size, then into pairs of blocks.
 BLOCK_NGRAMS = 6_000_000
 
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -237,15 +234,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         return run
 
     def sized(batch: pa.RecordBatch, piece: tx.TextSlice, hashes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-        slot = np.repeat(np.arange(len(piece)), sizes) * SKETCH + (hashes % np.uint64(SKETCH)).astype(np.int64)
-        sketch = np.bincount(slot, minlength=len(piece) * SKETCH).clip(0, 255).astype(np.uint8).tobytes()
-        return pa.RecordBatch.from_arrays(
-            [batch.column("id").slice(piece.first, len(piece)), pa.array(set_nodes(hashes, sizes)), pa.array(sizes),
-             pa.array([sketch[i: i + SKETCH] for i in range(0, len(sketch), SKETCH)], pa.binary())], names=["id", "node", "n", "sketch"])
-
-    narrow.mapInArrow(per_slice(sized), "id long, node long, n long, sketch binary").write.parquet(f"{folder}/members")
-    sketched = spark.read.parquet(f"{folder}/members")
-    members = sketched.select("id", "node", "n")
+        return pa.RecordBatch.from_arrays([batch.column("id").slice(piece.first, len(piece)), pa.array(set_nodes(hashes, sizes)),
+                                           pa.array(sizes)], names=["id", "node", "n"])
+
+    narrow.mapInArrow(per_slice(sized), "id long, node long, n long").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     nodes = members.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,26 +273,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
 
     keys = narrow.mapInArrow(keyed, "key long, node long")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), narrow.rdd.getNumPartitions())
-    pairs = keys.repartition(parts, "key").mapInArrow(met, "a long, b long").distinct()
+    candidates = connected_components(keys.repartition(parts, "key").mapInArrow(met, "a long, b long"))
 
-    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
-                    for c in ("sketch_a", "sketch_b"))
-            apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
-            kept = ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1])) | (np.minimum(*sizes) < MANY_PARTS)
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
-
-    # Sets that share a passage only meet as well; without this they would tie unrelated clusters together.
-    sketches = sketched.select("node", "n", "sketch").dropDuplicates(["node"])
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
-    candidates = connected_components(pairs.mapInArrow(plausible, "a long, b long"))
+    # Sizes of linked sets are in the same or in neighbouring grades; the percent less keeps rounding from parting them.
+    # In a large cluster, each two neighbouring grades are a cluster of their own.
+    met_sets = nodes.select("id", "n", F.col("node").alias("own")).join(candidates.withColumnRenamed("id", "own"), "own")
+    totals = met_sets.groupBy("component").agg(F.sum("n").alias("total"))
+    grade = F.floor(F.log("n") / log(100 / (percent - 1)))
+    grades = F.explode(F.when(F.col("total") > BLOCK_NGRAMS, F.array(grade, grade + 1)).otherwise(F.array(F.lit(-1).cast("long"))))
+    clustered = met_sets.join(totals, "component").select("id", "n", "own", "component", grades.alias("grade")).withColumn(
+        "component", F.xxhash64("component", "grade"))
 
     # One document's text per set that met another. Of n blocks of a large cluster, each meets every other in a
     # task of the two; with up to two, one task has them all.
-    clustered = nodes.select("id", "n", F.col("node").alias("own")).join(candidates.withColumnRenamed("id", "own"), "own")
     blocks = clustered.groupBy("component").agg(F.ceil(F.sum("n") * 2 / F.lit(BLOCK_NGRAMS)).cast("int").alias("blocks"))
     block = F.when(F.col("blocks") > 2, F.pmod(F.xxhash64("own"), F.col("blocks"))).otherwise(0).cast("int")
     chosen = clustered.join(blocks, "component").select("id", "own", F.col("component").alias("cluster"), "blocks", block.alias("block"))

@@ -90,6 +90,21 @@ def test_near_copies_equal_comparing_all_pairs(spark, width, percent):
     assert got == linked(texts, width, percent)
 
 
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK_NGRAMS, 40_000])
+def test_separately_edited_copies_of_one_source_are_linked_through_it(spark, monkeypatch, block):
+    # Made-up words. Each copy shares 85 % with the source, two copies only 73 %.
+    monkeypatch.setattr(jaccard_join, "BLOCK_NGRAMS", block)
+    draw = np.random.default_rng(8)
+    texts = [[f"w{i}" for i in range(504)]]
+    for copy in range(300):
+        texts.append(list(texts[0]))
+        for at in draw.choice(np.arange(5, 500, 6), 8, replace=False):
+            texts[-1][at] = f"edit{copy}"
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = jaccard_join.near_duplicates(frame).toPandas()
+    assert len(got) == 301 and set(got.component_id) == {0}
+
+
 def test_shards_are_gapless_and_keep_copies_together(docs):
     rows = sharding.shard_documents(docs, shards=3).toPandas()
     for _, own in rows.groupby("shard"):
