@@ -3,16 +3,17 @@
 This is vector bin packing: an item's sizes form a vector, a shard has a
 vector of residual capacity, and an item goes to the shard where the dot
 product of the two is highest. Items are groups of equal texts, so copies stay
-together, with two exceptions to keep the placement small and even:
+together:
 
-- Ordinary groups are first gathered into cells by their text's hash; there
+- A group with more than ``HEAVY`` of the whole in any dimension is an item of
+  its own. There can be only a few such groups by definition.
+- All other groups are first gathered into cells by their text's hash; there
   are at most ``CELLS`` cells at any input size.
-- A group with more than its share (``HEAVY`` of the whole in any dimension) is
-  split into parts of at most that share by its documents' ids. There can be
-  only a few such groups by definition.
+- Only a group that exceeds a shard's capacity in some dimension is split, by
+  its documents' ids, into parts of about ``HEAVY``.
 
-The driver places cells and parts, a bounded list; everything per document
-happens in Spark.
+The driver places groups, cells and parts, a bounded list; everything per
+document happens in Spark.
 """
 
 from __future__ import annotations
@@ -71,8 +72,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_column: str = "doc_id"
     sums = [F.sum(d).alias(d) for d in DIMENSIONS]
     total = measured.agg(*(F.coalesce(s, F.lit(1)).alias(d) for s, d in zip(sums, DIMENSIONS))).first()
     share = F.greatest(*(F.col(d) / F.lit(total[d]) for d in DIMENSIONS))
-    heavy = [(r["group"], max(1, math.ceil(r["share"] / HEAVY)))
-             for r in measured.groupBy("group").agg(*sums).select("group", share.alias("share")).where(F.col("share") > HEAVY).collect()]
+    shares = measured.groupBy("group").agg(*sums).select("group", share.alias("share"))
+    heavy = [(r["group"], math.ceil(r["share"] / HEAVY) if r["share"] * shards > 1 else 1)
+             for r in shares.where(F.col("share") > min(HEAVY, 1 / shards)).collect()]
     parts = spark.createDataFrame(heavy, "group long, parts int")
     cell = F.when(F.col("parts").isNull(), F.pmod(F.col("group"), F.lit(CELLS)))
     # Cells are numbered from 0, parts of heavy groups by a pair of the group and the part.

@@ -110,6 +110,15 @@ def test_shards_are_gapless_and_keep_copies_together(docs):
     for _, own in rows.groupby("shard"):
         assert sorted(own.slot) == list(range(len(own)))
     assert len(rows) == len(TEXTS) and sharding.shard_documents(docs.limit(0)).count() == 0
+    assert rows.groupby("text_crc32").shard.nunique().max() == 1
+
+
+def test_only_copies_beyond_a_shard_are_parted(spark):
+    texts = [f"text number {i % 100}" for i in range(600)] + ["so many copies"] * 400
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4).toPandas()
+    parted = rows.groupby("text_crc32").shard.nunique()
+    assert sorted(parted)[-2:] == [1, 4] and len(parted) == 101
+    assert rows.groupby("shard").size().between(240, 260).all()
 
 
 def test_the_longest_url_rule_wins(spark):
