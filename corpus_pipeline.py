@@ -22,9 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a recognisable language: those that have no letters."""
+    """Drop the documents that are in none of the languages learned from the labelled ones, and those without letters."""
     filters = language_id.learn_filters(docs)
-    return docs.where(language_id.language(F.col("text"), filters, spark)["lang"] != language_id.UNDETERMINED)
+    return docs.where(language_id.is_known(F.col("text"), filters, spark))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,12 @@ HASHES = 3
 MAX_LANGUAGES = 64  # bits of a slot
 UNDETERMINED = "und"
 
+#: Share of a text's n-grams from which its language counts as known. Texts of unseen languages and random letters stay below 0.15.
+KNOWN_FROM = 0.2
+
+#: A text with fewer letters has too few n-grams for its share to tell an unknown language.
+TELLING_LETTERS = 20
+
 
 def grams(piece: tx.TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of letters, as numbers, and the position where each begins.
@@ -172,6 +178,12 @@ def language(text: Column, filters: LanguageFilters, spark: SparkSession) -> Col
     return F.when(text.rlike(r"\p{L}"), best(text)).otherwise(nothing)
 
 
+def is_known(text: Column, filters: LanguageFilters, spark: SparkSession) -> Column:
+    """Whether a text is in one of the learned languages; a text with too few letters to tell counts as known, one without any doesn't."""
+    few = text.rlike(r"\p{L}") & ~text.rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{TELLING_LETTERS}}}")
+    return (language(text, filters, spark)["share"] >= KNOWN_FROM) | F.coalesce(few, F.lit(False))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning: a quarter of them, by the id's checksum."""
     return F.crc32(doc_id.cast("string")) % 4 == 2

@@ -11,6 +11,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import (bpe, exact_dedup, jaccard_join, language_id, packing, pitman_yor, sharding, topk_search, toxicity,
                             url_filters)
 from ledgerline.llm import text as tx
@@ -154,6 +155,17 @@ def test_language_of_texts_that_taught_nothing(spark):
     assert got == ["one", "two", "und", "und", "und"]
 
 
+def test_documents_in_no_learned_language_are_dropped(spark):
+    # Made-up texts: two languages of four words each, then letters that neither has.
+    parts = {"one": ["lorem", "ipsum", "dolor", "amet"], "two": ["wzxk", "qvykz", "jxwqz", "kkzqw"]}
+    draw = np.random.default_rng(6)
+    rows = [(" ".join(draw.choice(parts[lang], 30)), lang) for lang in ("one", "two") * 20]
+    odd = ["".join(draw.choice(list("bcfghn "), 200)), "12 !", None, "", "bcf"]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows + [(t, None) for t in odd])], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(40), 44}
+
+
 def test_the_machine_learns_a_pair_that_counts_only_together():
     # Made-up features: a text is positive only with both terms.
     hashes, toxic = np.arange(2, dtype=np.uint64), np.array([0, 0, 0, 1] * 50, float)
