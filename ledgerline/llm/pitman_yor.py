@@ -39,6 +39,7 @@ DISCOUNT, STRENGTH = 0.75, 20.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 100.0
 
 _END = np.uint64(0x9D39247E33776D41)  # stands for the end of a text
+_ID = np.dtype([("missing", np.bool_), ("id", np.int64)])
 
 
 def tokens(piece: tx.TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,7 +124,8 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
     one end for each text. Returns the id, ``n_tokens``, ``n_known`` (tokens
     that occur in the training texts), ``train_tokens``, ``base_score`` (a
     model of single words with one added to each count) and ``score``. A null
-    or empty text is its end alone. Rows that share an id are scored together.
+    or empty text is its end alone. Rows that share an id are scored together, and
+so are those without one.
     Without training texts every token has the probability one. Other columns
     are ignored.
     """
@@ -223,25 +225,27 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, base, scores = shared.value
         for batch in batches:
-            ids = batch.column("id").fill_null(0).to_numpy()
+            ids = np.zeros(len(batch), _ID)
+            ids["missing"] = batch.column("id").is_null().to_numpy(zero_copy_only=False)
+            ids["id"] = batch.column("id").fill_null(0).to_numpy()
             for piece in tx.slices(batch.column("text")):
                 text, words, context = tokens(piece)
                 own = ids[piece.first: piece.first + len(piece)]
-                name = int(np.sum(tx.mix(own.view(np.uint64))).view(np.int64))
+                name = int(np.sum(tx.mix(own["id"].astype(np.uint64))).view(np.int64))
                 place = np.searchsorted(known, words).clip(0, max(len(known) - 1, 0))
                 hit = known[place] == words if len(known) else np.zeros(len(words), bool)
                 n = len(piece)
                 sums = np.stack([np.bincount(text, minlength=n), np.bincount(text[hit], minlength=n),
                                  np.bincount(text[hit], base[place[hit]], n), np.bincount(text[hit], scores[place[hit], context[hit]], n)], axis=1)
                 # Finished sums travel under a key of their own, below all buckets.
-                made = [(-1 - name % (1 << 30), name, _raw(own, np.int64), b"", b"", b"", _raw(sums, np.float64))]
+                made = [(-1 - name % (1 << 30), name, _raw(own, _ID), b"", b"", b"", _raw(sums, np.float64))]
                 text, words, context = text[~hit], words[~hit], context[~hit]
                 bucket = words % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 text, words, context = text[order], words[order], context[order]
                 for b, s in split(bucket[order]):
                     docs, doc = np.unique(text[s], return_inverse=True)
-                    made.append((b, name, _raw(own[docs], np.int64), _raw(doc, np.uint32), _raw(words[s], np.uint64), _raw(context[s], np.uint16), b""))
+                    made.append((b, name, _raw(own[docs], _ID), _raw(doc, np.uint32), _raw(words[s], np.uint64), _raw(context[s], np.uint16), b""))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), (pa.int32(), pa.int64(), *[pa.binary()] * 5))],
                                                  names=["bucket", "slice", "ids", "docs", "words", "contexts", "sums"])
 
@@ -255,7 +259,7 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
         parents, pairs = np.concatenate([parents.reshape(-1, SAMPLES), np.zeros((1, SAMPLES), np.float32)]), np.append(pairs, -1)
         for part in asking.to_batches(max_chunksize=1):
             own, doc, asked_words, context, done = (np.frombuffer(part.column(n)[0].as_py(), k) for n, k in zip(
-                ("ids", "docs", "words", "contexts", "sums"), (np.int64, np.uint32, np.uint64, np.uint16, np.float64)))
+                ("ids", "docs", "words", "contexts", "sums"), (_ID, np.uint32, np.uint64, np.uint16, np.float64)))
             if len(done):
                 sums.append(_raw(done, np.float64))
                 continue
@@ -270,10 +274,10 @@ def score_texts(docs: DataFrame, learns: Column, id_column: str = "doc_id", text
 
     def added(parts: pa.Table) -> pa.Table:
         """One row for each text of a slice, from the sums of all buckets."""
-        ids, place = np.unique(_joined(parts.column("ids"), np.int64), return_inverse=True)
+        ids, place = np.unique(_joined(parts.column("ids"), _ID), return_inverse=True)
         each = _joined(parts.column("sums"), np.float64).reshape(-1, 4)
         every = np.stack([np.bincount(place, column, len(ids)) for column in each.T], axis=1)
-        return pa.table({"id": ids, **{n: every[:, i] for i, n in enumerate(("n_tokens", "n_known", "base_score", "score"))}})
+        return pa.table({"id": pa.array(ids["id"], mask=ids["missing"]), **{n: every[:, i] for i, n in enumerate(("n_tokens", "n_known", "base_score", "score"))}})
 
     requests = rows.select("id", "text").mapInArrow(asked, "bucket int, slice long, ids binary, docs binary, words binary, contexts binary, sums binary")
     answers = requests.groupBy("bucket").cogroup(model.select("bucket", *model_columns[:5]).groupBy("bucket")).applyInArrow(

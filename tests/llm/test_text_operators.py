@@ -187,6 +187,13 @@ def test_known_words_are_likelier_than_unseen_ones(spark):
     assert got[200]["score"] < min(got[101 + i]["score"] for i in range(8))
 
 
+def test_texts_without_an_id_have_a_row_of_their_own(spark):
+    rows = [(0, "a b c"), (None, "a b"), (None, "d"), (1, "a")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["n_tokens"] for r in pitman_yor.score_texts(frame, F.lit(True)).collect()}
+    assert got == {0: 4, None: 5, 1: 2}
+
+
 def test_slices_keep_every_text():
     column = pa.chunked_array([pa.array(["ab", None, "c d"]), pa.array([], pa.string()), pa.array(["", "é" * 9])])
     found = [bytes(p.data[a:b]).decode() for p in tx.slices(column, 4) for a, b in zip(p.offsets, p.offsets[1:])]
