@@ -99,18 +99,18 @@ def _levels(leaves: DataFrame, fanout: int, folder: str) -> list[DataFrame]:
             F.sha2(F.concat(F.col(_DIGEST), F.array_join("siblings", "")), 256).alias(_DIGEST))
 
 
-def _with_paths(levels: list[DataFrame], roots: DataFrame, fanout: int) -> DataFrame:
-    """The leaves with the path of each; ``roots`` has the path and the columns that a tree's root begins with."""
+def _with_paths(levels: list[DataFrame], fanout: int) -> DataFrame:
+    """The leaves, each with the slots and siblings on its way to its tree's root."""
     above = None
     for level in reversed(levels):
-        ended = level.where(F.col(_SIZE) == 1).join(roots, _TREE)
+        step = F.when(F.col(_SIZE) > 1, F.array(F.struct("slot", "siblings"))).otherwise(F.array()).cast(_PATH)
         if above is None:
-            above = ended
+            above = level.withColumn("path", step)
             continue
-        step = F.array(F.struct("slot", "siblings")).cast(_PATH)
-        parents = above.select(_TREE, F.col(_PLACE).alias("parent"), *roots.drop(_TREE).columns)
-        going = level.where(F.col(_SIZE) > 1).withColumn("parent", F.floor(F.col(_PLACE) / fanout)).join(parents, [_TREE, "parent"])
-        above = going.drop("parent").withColumn("path", F.concat(step, F.col("path"))).unionByName(ended)
+        parents = above.select(_TREE, F.col(_PLACE).alias("parent"), F.col("path").alias("above"))
+        # A tree that has ended has no parents.
+        found = level.withColumn("parent", F.floor(F.col(_PLACE) / fanout)).join(parents, [_TREE, "parent"], "left").drop("parent")
+        above = found.withColumn("path", F.concat(step, F.coalesce("above", F.array().cast(_PATH)))).drop("above")
     return above
 
 
@@ -124,7 +124,8 @@ def build_manifest(rows: DataFrame, digest: Column, group: str, order: str, keep
     ``keep`` names further columns to return. Repeated rows are leaves of their
     own; an empty table gives no rows.
     """
-    folder = workspace.new_run_folder(rows.sparkSession, "merkle")
+    spark = rows.sparkSession
+    folder = workspace.new_run_folder(spark, "merkle")
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))  # null comes first and stays apart
     keep = {f"kept {name}": column for name, column in (keep or {}).items()}
     leaves = rows.select(tree.alias(_TREE), F.col(order).alias("order"), digest.alias(_DIGEST), *(c.alias(n) for n, c in keep.items()))
@@ -135,7 +136,9 @@ def build_manifest(rows: DataFrame, digest: Column, group: str, order: str, keep
 
     subroots = ends(levels).select(F.lit("").alias(_TREE), F.col(_TREE).alias("order"), _DIGEST)
     top = _levels(_placed(subroots, ["order"], f"{folder}/subroots"), fanout, f"{folder}/top")
-    root = ends(top).select(_TREE, F.col(_DIGEST).alias("root"), F.array().cast(_PATH).alias("path"))
-    roots = _with_paths(top, root, fanout).select(F.col("order").alias(_TREE), F.col(_DIGEST).alias("subroot"), "root", "path")
-    found = _with_paths(levels, roots, fanout)
-    return found.select(*(F.col(n).alias(n.removeprefix("kept ")) for n in keep), F.col(_DIGEST).alias("leaf"), "subroot", "root", "path")
+    ways = _with_paths(top, fanout).select(F.col("order").alias(_TREE), F.col(_DIGEST).alias("subroot"), F.col("path").alias("above"))
+    root = next((r[_DIGEST] for r in ends(top).collect()), None)  # there is one, or none without rows
+    ways.write.parquet(f"{folder}/ways")
+    found = _with_paths(levels, fanout).join(spark.read.parquet(f"{folder}/ways"), _TREE)
+    return found.select(*(F.col(n).alias(n.removeprefix("kept ")) for n in keep), F.col(_DIGEST).alias("leaf"), "subroot", F.lit(root).alias("root"),
+                        F.concat("path", "above").alias("path"))
