@@ -117,6 +117,23 @@ ORDER BY region, anio NULLS FIRST, mes NULLS FIRST
 """
 
 
+# Reference SQL (DuckDB): the sales that each accepted snapshot file adds to or removes from the one before it.
+SNAPSHOT_CHANGES_SQL = f"""
+WITH a AS (
+  SELECT file_id, file_name, row_number() OVER (ORDER BY file_name) AS n FROM ({_ARRIVAL_STATUS_SQL}) st WHERE status = 'accepted'
+),
+s AS (SELECT a.n, fecha, region, producto, cantidad, precio_unitario FROM ({_FIRST_VALID_CLEAN_SQL}) c JOIN a USING (file_id)),
+d AS (
+  (SELECT n, 'added' AS change, s.* EXCLUDE n FROM s
+   EXCEPT SELECT n + 1, 'added', s.* EXCLUDE n FROM s)
+  UNION ALL
+  (SELECT n + 1, 'removed', s.* EXCLUDE n FROM s
+   EXCEPT SELECT n, 'removed', s.* EXCLUDE n FROM s)
+)
+SELECT a.file_name, d.* EXCLUDE n FROM d JOIN a USING (n)
+"""
+
+
 def arrival_statuses(arrivals: DataFrame, order=("landed_at", "file_id")) -> DataFrame:
     """Status of every arrival from its file check and the arrivals before it.
 

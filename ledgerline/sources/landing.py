@@ -112,15 +112,16 @@ def split_csv_line(text: Column) -> Column:
     return F.transform(fields, unquote)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, copies: bool = True) -> DataFrame:
     """Lines with their fields and their file's header fields.
 
-    Exact copies of a line count once. A file without a line 0 has a null header.
+    Exact copies of a row count once; ``copies=False`` tells that there are
+    none, which spares a shuffle. A file without a line 0 has a null header.
     """
     first_lines = lines.filter(F.col("line_no") == 0).groupBy("file_id").agg(F.min("text").alias("first_line"))
     headers = first_lines.select("file_id", split_csv_line(F.col("first_line")).alias("header"))
-    distinct = lines.select("file_id", "line_no", "text").distinct()
-    return distinct.withColumn("fields", split_csv_line(F.col("text"))).join(headers, "file_id", "left")
+    own = lines.select("file_id", "line_no", "text")
+    return (own.distinct() if copies else own).withColumn("fields", split_csv_line(F.col("text"))).join(headers, "file_id", "left")
 
 
 def _bound(parsed: DataFrame, tokens=NULL_TOKENS) -> DataFrame:

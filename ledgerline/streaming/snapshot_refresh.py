@@ -7,12 +7,12 @@ path as id), and keeps its file name
 the file's modification time. A second delivery of a name therefore is a
 new path the stream sees, and can be logged as a repeated name.
 
-The stream reads whole files with the ``binaryFile`` source (one row per
-file; a snapshot file is one bounded extract) and hands each micro-batch to
-``foreachBatch``. For each batch it
+The stream carries file names only. ``foreachBatch`` then reads each
+micro-batch's files as text, which Spark splits, so a file may be larger than
+any task's memory. For each batch it
 
-1. splits the files into lines and checks every file (header, field
-   counts, numbers), all as DataFrame operations;
+1. checks every file (header, field counts, numbers), all as DataFrame
+   operations on its lines;
 2. decides every arrival's status from the log of earlier batches plus the
    batch itself, in landing order;
 3. writes the clean rows and monthly summary of the newest accepted file of
@@ -31,7 +31,11 @@ restarts, and a late file with an older name never replaces a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,30 +46,36 @@ from ledgerline.plans import snapshots
 from ledgerline.sources import tables
 from ledgerline.sources.landing import VALID, bound_rows, file_status, parse_lines
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LOG_SCHEMA = (
     "file_id bigint, file_name string, landed_at timestamp, status string, rows_read bigint, "
     "duplicates_removed bigint, null_rows_removed bigint, clean_rows bigint"
 )
 
 
-def landed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Arrivals (``file_id``, ``file_name``, ``landed_at``) and their physical
-    lines (``file_id``, ``line_no``, ``text``) from ``binaryFile`` rows."""
-    parts = F.split(F.col("path"), "/")
-    meta = files.select(
-        # The arrival folder's numeric name, or a 64-bit hash of the path.
-        F.coalesce(F.element_at(parts, -2).try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content"),
-    )
-    arrivals = meta.select("file_id", "file_name", "landed_at")
-    lines = meta.select(
-        "file_id",
-        F.posexplode(F.split(F.decode(F.col("content"), "UTF-8"), "\n")).alias("line_no", "text"),
-    ).select("file_id", F.col("line_no").cast("int"), F.regexp_replace("text", "\r$", "").alias("text"))
-    return arrivals, lines
+def _arrival(path: Column) -> list[Column]:
+    """The arrival id and file name in a path: the folder's numeric name, or a 64-bit hash of the path."""
+    parts = F.split(path, "/")
+    return [F.coalesce(F.element_at(parts, -2).try_cast("bigint"), F.xxhash64(path)).alias("file_id"), F.element_at(parts, -1).alias("file_name")]
+
+
+def landed_files(spark: SparkSession, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Arrivals (``file_id``, ``file_name``, ``landed_at``) and their lines (``file_id``, ``line_no``, ``text``).
+
+    ``files`` has a ``path`` and ``modificationTime`` for each. ``line_no`` is 0
+    for the first line of a file and 1 for all others.
+    """
+    arrivals = files.select(*_arrival(F.col("path")), F.col("modificationTime").alias("landed_at"))
+    paths = [r["path"] for r in files.select("path").collect()]
+    if not paths:
+        return arrivals, spark.createDataFrame([], "file_id bigint, line_no int, text string")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(paths, lineSep="\n").select(
+        _arrival(path)[0], F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", "\r$", "").alias("text"))
+    first = lines.where("block = 0").groupBy("file_id").agg(F.min("at").alias("first"))
+    numbered = lines.join(first, "file_id", "left").select("file_id", F.when(F.col("at") == F.col("first"), 0).otherwise(1).alias("line_no"), "text")
+    return arrivals, numbered
 
 
 def _log_path(out: str) -> str:
@@ -100,6 +110,39 @@ def read_log(spark: SparkSession, out: str, before_batch: int | None = None) ->
     return log
 
 
+@dataclass
+class CheckedBatch:
+    """The arrivals of a micro-batch with their status, and the lines of its files."""
+
+    statuses: DataFrame
+    parsed: DataFrame
+
+    def accepted_rows(self) -> DataFrame:
+        """Conformed rows of the accepted files, with ``file_id`` and ``file_name``."""
+        accepted = self.statuses.filter(F.col("status") == snapshots.ACCEPTED).select("file_id", "file_name")
+        return conform_schema(bound_rows(self.parsed).join(accepted, "file_id"), keep=("file_id", "file_name", "line_no"), strict=False)
+
+
+@contextmanager
+def checked_batch(spark: SparkSession, files: DataFrame, history: DataFrame) -> Iterator[CheckedBatch]:
+    """Check the files of a micro-batch; ``history`` is the log of all earlier ones."""
+    arrivals, lines = landed_files(spark, files)
+    parsed = parse_lines(lines, copies=False).persist()
+    checked = file_status(parsed, arrivals).select("file_id", F.col("status").alias("check"))
+    earlier = history.select(
+        "file_id", "file_name", "landed_at", F.when(F.col("status") == snapshots.ACCEPTED, F.lit(VALID)).otherwise(F.lit("earlier")).alias("check"),
+        F.lit(False).alias("_new"))
+    new = arrivals.join(checked, "file_id", "left").withColumn("_new", F.lit(True))
+    # Everything logged by earlier batches comes first, whatever the file times of this batch say.
+    statuses = snapshots.arrival_statuses(earlier.unionByName(new), order=("_new", "landed_at", "file_id"))
+    statuses = statuses.filter(F.col("_new")).select("file_id", "file_name", "landed_at", "status", "check").persist()
+    try:
+        yield CheckedBatch(statuses, parsed)
+    finally:
+        parsed.unpersist()
+        statuses.unpersist()
+
+
 def process_batch(
     spark: SparkSession,
     files: DataFrame,
@@ -109,37 +152,11 @@ def process_batch(
     summary_table: str | None = None,
 ) -> None:
     """Handle one micro-batch of landed files (see the module description)."""
-    files = files.persist()
-    parsed = statuses = None
-    try:
-        arrivals, lines = landed_files(files)
-        parsed = parse_lines(lines).persist()
-        checked = file_status(parsed, arrivals).select("file_id", F.col("status").alias("check"))
-        history = read_log(spark, out, before_batch=batch_id).select(
-            "file_id",
-            "file_name",
-            "landed_at",
-            F.when(F.col("status") == snapshots.ACCEPTED, F.lit(VALID)).otherwise(F.lit("earlier")).alias("check"),
-            F.lit(False).alias("_new"),
-        )
-        new = arrivals.join(checked, "file_id", "left").withColumn("_new", F.lit(True))
-        # Everything logged by earlier batches comes first, whatever the file
-        # times of this batch say.
-        statuses = (
-            snapshots.arrival_statuses(history.unionByName(new), order=("_new", "landed_at", "file_id"))
-            .filter(F.col("_new"))
-            .select("file_id", "file_name", "landed_at", "status", "check")
-            .persist()
-        )
-        accepted = statuses.filter(F.col("status") == snapshots.ACCEPTED).select("file_id", "file_name")
-        rows = conform_schema(
-            bound_rows(parsed).join(accepted, "file_id", "inner"),
-            keep=("file_id", "file_name", "line_no"),
-            strict=False,
-        )
+    with checked_batch(spark, files, read_log(spark, out, before_batch=batch_id)) as batch:
+        rows = batch.accepted_rows()
         counts = snapshots.per_file_counts(rows)
         is_accepted = F.col("status") == snapshots.ACCEPTED
-        log = statuses.join(counts, "file_id", "left").select(
+        log = batch.statuses.join(counts, "file_id", "left").select(
             "file_id",
             "file_name",
             "landed_at",
@@ -149,30 +166,31 @@ def process_batch(
                 for c in ("rows_read", "duplicates_removed", "null_rows_removed", "clean_rows")
             ],
         )
-        newest = accepted.orderBy(F.desc("file_name")).limit(1).collect()
+        newest = batch.statuses.filter(is_accepted).orderBy(F.desc("file_name")).limit(1).collect()
+        run = _run_path(out, batch_id)
         if newest:
-            run = _run_path(out, batch_id)
             chosen = rows.filter(F.col("file_id") == newest[0]["file_id"])
             clean = snapshots.clean_rows_per_file(chosen).select(*SALES_COLUMNS)
             clean.write.mode("overwrite").parquet(f"{run}/clean")
             clean_back = spark.read.parquet(f"{run}/clean")
             monthly_summary(clean_back).write.mode("overwrite").parquet(f"{run}/summary")
-        quarantine = statuses.filter(F.col("status") == snapshots.REJECTED).select(
+        quarantine = batch.statuses.filter(F.col("status") == snapshots.REJECTED).select(
             "file_id", "file_name", "landed_at", F.col("check").alias("reason")
         )
         quarantine.write.mode("overwrite").parquet(f"{_quarantine_path(out)}/batch_id={batch_id}")
         log.write.mode("overwrite").parquet(f"{_log_path(out)}/batch_id={batch_id}")
-        if newest:
-            if clean_table:
-                tables.point_table(spark, clean_table, f"{_run_path(out, batch_id)}/clean")
-            if summary_table:
-                tables.point_table(spark, summary_table, f"{_run_path(out, batch_id)}/summary")
-    finally:
-        files.unpersist()
-        if parsed is not None:
-            parsed.unpersist()
-        if statuses is not None:
-            statuses.unpersist()
+        if newest and clean_table:
+            tables.point_table(spark, clean_table, f"{run}/clean")
+        if newest and summary_table:
+            tables.point_table(spark, summary_table, f"{run}/summary")
+
+
+def watch_folder(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the files that land: their paths and times, without their contents."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.load(f"{landing.rstrip('/')}/*/*").select("path", "modificationTime")
 
 
 def start_snapshot_refresh(
@@ -193,14 +211,7 @@ def start_snapshot_refresh(
     otherwise the stream keeps watching the folder.
     """
     _init_log(spark, out)
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("maxFileAge", "36500d")
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    stream = reader.load(f"{landing.rstrip('/')}/*/*")
+    stream = watch_folder(spark, landing, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch.sparkSession, batch, batch_id, out, clean_table, summary_table)

@@ -1,7 +1,10 @@
 import os
 
+import pytest
 from sales_rows import DIRTY, MINI
+from ledgerline.operators.reports import monthly_summary
 from ledgerline.plans import workspace
+from ledgerline.streaming import incremental_refresh as incremental
 from ledgerline.streaming import snapshot_refresh as stream
 
 HEADER = "fecha,region,producto,cantidad,precio_unitario"
@@ -62,3 +65,41 @@ def test_snapshots_replace_each_other(spark):
     tables = [stream.published_clean_rows(spark, out), stream.published_summary(spark, out)]
     for name, published in zip(named.values(), tables):
         assert sorted(map(str, spark.table(name).collect())) == sorted(map(str, published.collect()))
+
+
+def _sales(rows):
+    return {tuple(map(str, r)) for r in rows}
+
+
+def test_only_changes_are_applied(spark, monkeypatch):
+    # Made-up extracts: each drops, corrects or adds sales of the one before.
+    first = [(f"2025-0{1 + i % 3}-05", "Norte", f"P{i}", str(i), "1.5") for i in range(9)]
+    second = [*first[1:], ("2025-02-05", "Sur", "P1", "7", "2"), ("sin fecha", "Sur", "P2", "1", "3")]
+    third = [(*second[0][:3], "40", "1.5"), *second[1:-1], first[0]]
+    snapshots = {"s1 +%2Bé.csv": first, "s2.csv": second, "s3.csv": third}
+    results = []
+    for size in (1, 8):
+        base = workspace.new_run_folder(spark, "t").replace("file:", "")
+        landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+        os.makedirs(landing)
+        for i, (name, rows) in enumerate(snapshots.items()):
+            _land(landing, i, name, rows, 1_700_000_000 + i)
+        if size == 8:
+            # A stop between writing the rows and making them current; the next run does the batch again.
+            with monkeypatch.context() as patch:
+                patch.setattr(incremental, "monthly_summary", None)
+                with pytest.raises(Exception, match="NoneType"):
+                    incremental.run_incremental_refresh(spark, landing, out, ckpt, size)
+            assert incremental.recorded_changes(spark, out).count() == incremental.kept_sales(spark, out).count() == 0
+        for _ in range(2):  # the second run has nothing to do
+            incremental.run_incremental_refresh(spark, landing, out, ckpt, size)
+        kept = incremental.kept_sales(spark, out)
+        assert _sales(kept.collect()) == {(*r[:3], r[3], str(float(r[4]))) for r in third}
+        assert incremental.kept_summary(spark, out).collect() == monthly_summary(kept).collect()
+        results.append(_sales(incremental.recorded_changes(spark, out).collect()))
+    expected, before = set(), []
+    for name, rows in snapshots.items():
+        for change, own, other in (("added", rows, before), ("removed", before, rows)):
+            expected |= {(name, change, *r[:4], str(float(r[4]))) for r in set(own) - set(other)}
+        before = rows
+    assert results == [expected, expected]
