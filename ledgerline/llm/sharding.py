@@ -70,7 +70,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_column: str = "doc_id"
     measured = spark.read.parquet(f"{folder}/measured")
 
     sums = [F.sum(d).alias(d) for d in DIMENSIONS]
-    total = measured.agg(*(F.coalesce(s, F.lit(1)).alias(d) for s, d in zip(sums, DIMENSIONS))).first()
+    total = measured.agg(*(F.greatest(s, F.lit(1)).alias(d) for s, d in zip(sums, DIMENSIONS))).first()
     share = F.greatest(*(F.col(d) / F.lit(total[d]) for d in DIMENSIONS))
     shares = measured.groupBy("group").agg(*sums).select("group", share.alias("share"))
     heavy = [(r["group"], math.ceil(r["share"] / HEAVY) if r["share"] * shards > 1 else 1)

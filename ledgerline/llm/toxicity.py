@@ -7,7 +7,8 @@ mention of a group is worse than either alone.
 
 Terms are words and their beginnings, known by 64-bit hashes only. The machine
 is small: it uses the terms whose frequency differs clearly between toxic and
-other texts. It is fitted to a bounded sample of the labelled texts.
+other texts, and those of pairs that do so together although each alone tells
+little. It is fitted to a bounded sample of the labelled texts.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ SAMPLE_ROWS = 12_000
 MAX_TERMS = 8192
 MIN_TEXTS = 4
 MIN_DEVIATIONS = 4.0
+#: The most frequent terms, whose pairs are examined, and how many pairs are used at most.
+PAIRED_TERMS, MAX_PAIRS = 1024, 64
+MIN_PAIR_DEVIATIONS = 7.0
 PREFIXES = (4, 5)  # bytes
 TOXIC_FROM = 0.3
 
@@ -105,6 +109,28 @@ class FactorizationMachine:
         return model
 
 
+def telling_pairs(texts: np.ndarray, places: np.ndarray, toxic: np.ndarray, terms: int) -> np.ndarray:
+    """The terms of pairs whose texts are toxic far more or less often than both terms apart suggest.
+
+    ``places`` numbers the terms below ``terms`` in each of the ``texts``. Each
+    term apart shifts the logarithm of the odds; a pair is expected to shift it
+    by both.
+    """
+    has = np.zeros((len(toxic), terms), np.float32)
+    has[texts, places] = 1
+    both, bad = has.T @ has, has.T @ (has * toxic[:, None].astype(np.float32))
+    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    single = (np.diag(bad) + share) / (np.diag(both) + 1)
+    odds = np.log(single / (1 - single))
+    expected = 1 / (1 + np.exp(-np.clip(odds[:, None] + odds[None, :] - np.log(share / (1 - share)), -30, 30)))
+    apart = np.abs(bad - both * expected) / np.sqrt(both * expected * (1 - expected) + 1)
+    # Terms that nearly always come together, as a word and its beginning, are one term.
+    apart[both > 0.8 * np.minimum(np.diag(both)[:, None], np.diag(both)[None, :])] = 0
+    first, second = np.nonzero(np.triu(apart >= MIN_PAIR_DEVIATIONS, 1))
+    best = np.argsort(-apart[first, second], kind="stable")[:MAX_PAIRS]
+    return np.unique(np.concatenate([first[best], second[best]]))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id_column: str = "doc_id",
                    text_column: str = "text", label_column: str = "toxic") -> FactorizationMachine:
     """Fit the machine to the labelled ones of ``docs``, or a sample of about ``sample_rows``.
@@ -142,8 +168,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     # How many standard deviations the toxic texts with the term are from what chance would give.
     share = toxic / max(n, 1)
     apart = F.abs(F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * (share * (1 - share) + 1e-9))
-    picked = seen.withColumn("apart", apart).where(F.col("apart") >= MIN_DEVIATIONS).orderBy(F.desc("apart"), "term").limit(MAX_TERMS)
-    hashes = np.sort(np.array([r["term"] for r in picked.select("term").collect()], np.int64).view(np.uint64))
+    def hashes_of(terms: DataFrame) -> np.ndarray:
+        return np.array([r["term"] for r in terms.select("term").collect()], np.int64).view(np.uint64)
+
+    seen = seen.withColumn("apart", apart).persist()
+    telling = hashes_of(seen.where(F.col("apart") >= MIN_DEVIATIONS).orderBy(F.desc("apart"), "term").limit(MAX_TERMS))
+    frequent = np.sort(hashes_of(seen.orderBy(F.desc("texts"), "term").limit(PAIRED_TERMS)))
+    seen.unpersist()
+    hashes = np.union1d(telling, frequent)
     known = spark.sparkContext.broadcast(FactorizationMachine(hashes, 0.0, np.zeros(len(hashes)), np.zeros((len(hashes), 1))))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +191,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     rows = sample.mapInArrow(looked_up, "toxic double, terms array<int>").toPandas()
     sizes = rows["terms"].map(len).to_numpy(np.int64)
     places = np.concatenate([np.zeros(0, np.int64), *rows["terms"]]).astype(np.int64)
-    return FactorizationMachine.fit(hashes, np.repeat(np.arange(len(rows)), sizes), places, rows["toxic"].to_numpy(float))
+    texts, toxic = np.repeat(np.arange(len(rows)), sizes), rows["toxic"].to_numpy(float)
+    # Frequent terms stay only if they tell something, alone or in a pair.
+    number = np.searchsorted(frequent, hashes).clip(0, max(len(frequent) - 1, 0))
+    paired = frequent[number] == hashes if len(hashes) else np.zeros(0, bool)
+    own = paired[places]
+    pairs = telling_pairs(texts[own], number[places[own]], toxic, len(frequent)) if len(frequent) and len(toxic) else np.zeros(0, np.int64)
+    stays = np.isin(hashes, np.union1d(telling, frequent[pairs]))
+    known = stays[places]
+    return FactorizationMachine.fit(hashes[stays], texts[known], (np.cumsum(stays) - 1)[places[known]], toxic)
 
 
 def toxicity(text: Column, model: FactorizationMachine, spark: SparkSession) -> Column:

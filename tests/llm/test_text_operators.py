@@ -175,6 +175,25 @@ def test_the_machine_learns_a_pair_that_counts_only_together():
     assert scores[:3].max() < 0.3 < 0.7 < scores[3]
 
 
+def test_terms_that_tell_something_only_in_pairs_are_learned(spark):
+    # Made-up texts: toxic when exactly one of two words occurs, so neither tells anything alone.
+    draw = np.random.default_rng(13)
+    rows = []
+    for i in range(1600):
+        has = [i % 2, i // 2 % 2]
+        rows.append((i, " ".join([*draw.choice(BASE, 6), *(w for w, h in zip(("zorp", "quib"), has) if h)]), int(sum(has) == 1)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic").where("doc_id < 1200"))
+    got = frame.where("doc_id >= 1200").select("toxic", toxicity.toxicity(F.col("text"), model, spark).alias("score")).toPandas()
+    assert ((got.score > 0.5) == (got.toxic == 1)).mean() > 0.95
+
+
+def test_a_table_without_words_is_sharded(spark):
+    rows = spark.createDataFrame([(i, [None, "", " \n"][i % 3]) for i in range(9)], "doc_id long, text string")
+    found = sharding.shard_documents(rows, shards=2).toPandas()
+    assert len(found) == 9 and sorted(zip(found.shard, found.slot)) == [(s, i) for s, own in found.groupby("shard") for i in range(len(own))]
+
+
 def test_known_words_are_likelier_than_unseen_ones(spark):
     draw = np.random.default_rng(4)
     names = [f"w{i}" for i in range(8)]
