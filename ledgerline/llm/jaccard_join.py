@@ -6,10 +6,13 @@ aware of set sizes:
 - For small sets all subsets of one fixed size are enumerated, the size of the
   overlap that two sets need to be linked. Linked sets share such a subset.
 - For large sets that would be far too many. Their n-grams are dealt to parts
-  by hash, one part more than the number of n-grams in which linked sets may
-  differ, so at least one part is the same in both. An inverted list names the
-  sets that hold a part. Unlike lists of single n-grams these stay short when
-  a passage recurs in many otherwise different documents.
+  by hash. A set that fills more parts than the number of n-grams in which
+  linked sets may differ has at least one filled part in common with each of
+  them. A set that fills fewer is dealt again, and so is any other such set, so
+  two of them meet at a later turn. The few that no turn settles meet by single
+  n-grams: the first of each set in one order of all. An inverted list names
+  the sets that hold a part. Unlike lists of single n-grams these stay short
+  when a passage recurs in many otherwise different documents.
 
 The boundary is the largest size at which enumerating costs no more than the
 lists. Sets that meet are then compared in full, n-gram by n-gram.
@@ -27,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import combinations
-from math import comb, log
+from math import comb, exp, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +44,8 @@ from ledgerline.plans import workspace
 #: Growth of the size classes of large sets.
 CLASS_GROWTH = 1.4
 
-#: Up to this size of a class, a part without n-grams may hide a link often enough to deal such sets a second time.
-SECOND_DEAL = 256
+#: How often a large set is dealt to parts at most, until it fills enough of them.
+TURNS = 4
 
 #: N-grams of a cluster that one task compares at most; a larger cluster is divided by size, then into pairs of blocks.
 BLOCK_NGRAMS = 6_000_000
@@ -91,13 +94,13 @@ class Meetings:
             raise ValueError("the similarity must be from 72 to 100 percent")
         self.percent = percent
         self.boundary = 1
-        while self._subsets(self.boundary + 1) <= self._parts(self.boundary + 1, self.boundary + 1) * 2 + self.boundary + 1:
+        while self._subsets(self.boundary + 1) <= self._parts(self.boundary + 1) * 2 + self.boundary + 1:
             self.boundary += 1
         lower = [self.boundary + 1]
         while lower[-1] < 1 << 40:
             lower.append(int(lower[-1] * CLASS_GROWTH) + 1)
         self.lower = np.array(lower)
-        self.parts = np.array([self._parts(a, b - 1) for a, b in zip(lower, lower[1:])])
+        self.parts = np.array([self._parts(b - 1) for b in lower[1:]])
 
     def overlap(self, a: int, b: int) -> int:
         """N-grams that linked sets of these sizes share at least."""
@@ -109,10 +112,15 @@ class Meetings:
     def _subsets(self, size: int) -> int:
         return sum(comb(size, self.overlap(size, other)) for other in self._partners(size))
 
-    def _parts(self, _: int, largest: int) -> int:
-        """Parts for pairs whose smaller set has at most ``largest`` n-grams."""
-        both = largest + largest * 100 // self.percent
-        return (100 - self.percent) * both // (100 + self.percent) + 1
+    def _parts(self, largest: int) -> int:
+        """Parts for pairs whose smaller set has at most ``largest`` n-grams: so many that most sets fill enough of them."""
+        enough = parts = largest * (100 - self.percent) // self.percent + 1
+        while parts < 2 * enough:
+            empty = parts * exp(-largest / parts)
+            if parts - empty - sqrt(empty) >= enough:
+                break
+            parts += 1 + parts // 100
+        return parts
 
     def small_keys(self, own: np.ndarray) -> set[int]:
         """A key for every subset of the overlap's size, for partners where the smaller set is within the boundary."""
@@ -135,16 +143,26 @@ class Meetings:
         own = np.searchsorted(self.lower, sizes, side="right") - 1
         smallest = -(-self.percent * sizes // 100)
         texts, keys = [], []
+        unsettled = np.zeros(len(sizes), bool)
         for down in (0, 1):
             label = own - down
-            fits = (label >= 0) & (smallest < self.lower[np.clip(label, 0, None) + 1])
-            again = self._deal(hashes, sizes, label, fits, 0, texts, keys)
-            self._deal(hashes, sizes, label, again & (self.lower[np.clip(label, 0, None)] < SECOND_DEAL), 1, texts, keys)
+            left = (label >= 0) & (smallest < self.lower[np.clip(label, 0, None) + 1])
+            for turn in range(TURNS):
+                left = self._deal(hashes, sizes, label, left, turn, texts, keys)
+            unsettled |= left
+        # Linked sets share one of the first n-grams in any common order; those of a set are sorted.
+        first = np.where(unsettled, sizes - smallest + 1, 0)
+        texts.append(np.repeat(np.arange(len(sizes)), first))
+        keys.append(tx.mix(hashes[tx.ragged(np.cumsum(sizes) - sizes, first)] ^ _STEPS[5]))
         return np.concatenate(texts), np.concatenate(keys)
 
     def _deal(self, hashes: np.ndarray, sizes: np.ndarray, label: np.ndarray, fits: np.ndarray, turn: int, texts: list,
               keys: list) -> np.ndarray:
-        parts = np.where(fits, self.parts[np.clip(label, 0, None)], 0)
+        """Add the keys of the sets that ``fits`` names; returns which of them fill too few parts to meet every partner."""
+        if not fits.any():
+            return fits
+        own_class = np.clip(label, 0, None)
+        parts = np.where(fits, self.parts[own_class], 0)
         first = np.cumsum(parts) - parts
         chosen = np.repeat(fits, sizes)
         text = np.repeat(np.arange(len(sizes)), sizes)[chosen]
@@ -154,10 +172,11 @@ class Meetings:
         np.add.at(sums, slot, tx.mix(dealt))
         filled = np.bincount(slot, minlength=len(sums)) > 0
         owner = np.repeat(np.arange(len(sizes)), parts)
-        tag = (label[owner] * 2 + turn).astype(np.uint64) * _STEPS[3] + (np.arange(len(sums)) - first[owner]).astype(np.uint64) * _STEPS[4]
+        tag = (label[owner] * TURNS + turn).astype(np.uint64) * _STEPS[3] + (np.arange(len(sums)) - first[owner]).astype(np.uint64) * _STEPS[4]
         texts.append(owner[filled])
         keys.append(tx.mix(sums + tag)[filled])
-        return fits & (np.bincount(owner[~filled], minlength=len(sizes)) > 0)
+        smaller = np.minimum(sizes, self.lower[own_class + 1] - 1)
+        return fits & (np.bincount(owner[filled], minlength=len(sizes)) <= smaller * (100 - self.percent) // self.percent)
 
 
 def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

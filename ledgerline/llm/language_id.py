@@ -1,7 +1,8 @@
 """Language identification with n-gram filters that hold all languages at once.
 
 Every language has a set of frequent letter n-grams. The sets are kept as Bloom
-filters that are sliced by bit: a slot of the table is a bitmask of languages,
+filters that are sliced by bit: a slot of the table is a bitmask of languages
+(one number for every 64 of them),
 so the bitwise AND of an n-gram's few slots gives every language whose filter
 contains it. A text's n-grams are counted per language, the expected number of
 false positives is taken off, and the language that covers most of the text
@@ -29,7 +30,6 @@ GRAM = 4  # bytes
 MIN_SHARE = 1 / 20_000
 SLOTS = 1 << 18
 HASHES = 3
-MAX_LANGUAGES = 64  # bits of a slot
 UNDETERMINED = "und"
 
 #: Share of a text's n-grams from which its language counts as known. Texts of unseen languages and random letters stay below 0.15.
@@ -78,19 +78,17 @@ class LanguageFilters:
 
     @classmethod
     def build(cls, languages: list[str], sets: dict[str, np.ndarray]) -> LanguageFilters:
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages; the filters hold {MAX_LANGUAGES}")
-        table = np.zeros(SLOTS, np.uint64)
-        for bit, language in enumerate(languages):
+        table = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+        for number, language in enumerate(languages):
             for slots in _slots(sets.get(language, np.zeros(0, np.uint32))):
-                table[slots] |= np.uint64(1 << bit)
+                table[number // 64, slots] |= np.uint64(1 << number % 64)
         return cls(languages, table)
 
     def masks(self, codes: np.ndarray) -> np.ndarray:
-        """The bitmask of languages that contain each n-gram, but for rare false positives."""
-        found = np.full(len(codes), np.uint64(0xFFFFFFFFFFFFFFFF))
+        """The bitmasks of languages that contain each n-gram, but for rare false positives."""
+        found = np.full((len(self.table), len(codes)), np.uint64(0xFFFFFFFFFFFFFFFF))
         for slots in _slots(codes):
-            found &= self.table[slots]
+            found &= self.table[:, slots]
         return found
 
     def covered(self, piece: tx.TextSlice) -> np.ndarray:
@@ -99,16 +97,22 @@ class LanguageFilters:
         bounds = np.searchsorted(at, piece.offsets)
         total, masks = np.diff(bounds), self.masks(codes)
         shares = np.zeros((len(piece), len(self.languages)))
-        for bit in range(len(self.languages)):
-            has = (masks >> np.uint64(bit)) & np.uint64(1)
+        for number in range(len(self.languages)):
+            part, bit = number // 64, np.uint64(number % 64)
+            has = (masks[part] >> bit) & np.uint64(1)
             hits = np.diff(np.concatenate([[0], np.cumsum(has, dtype=np.int64)])[bounds])
-            false = np.mean((self.table >> np.uint64(bit)) & np.uint64(1)) ** HASHES
-            shares[:, bit] = (hits - false * total) / np.maximum((1 - false) * total, 1)
+            false = np.mean((self.table[part] >> bit) & np.uint64(1)) ** HASHES
+            shares[:, number] = (hits - false * total) / np.maximum((1 - false) * total, 1)
         return shares.clip(0, 1)
 
 
 def learn_filters(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageFilters:
-    """Filters from all given texts that name a language; rows without one teach nothing."""
+    """Filters from all given texts that name a language, however many languages there are.
+
+    Rows without a language teach nothing, null and empty texts no n-grams;
+    repeated rows count each time. Other columns are ignored. An empty table
+    gives filters without languages, by which every text is undetermined.
+    """
     known = docs.where(F.col(lang_column).isNotNull()).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

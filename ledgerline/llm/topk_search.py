@@ -4,12 +4,12 @@ Every component of the vectors has a list of its values in order. The lists
 are read from the end where a query's products are highest, all to the same
 depth. What has been read gives each vector a lower and an upper bound: a
 value not read yet is at best the last one read of its list and at worst the
-list's other end. Reading stops when few vectors can still be among the best;
-only their scores are then worked out in full.
+list's other end. Reading stops when no vector but the best can still be one of them;
+only the scores of these are then worked out in full.
 
 Vectors and queries are dealt to blocks of bounded size, and a task searches
-one block of vectors for one block of queries, for as many queries at a time
-as the block holds. The best of all blocks are merged per query.
+one block of vectors for one block of queries, some hundred queries at a time.
+The best of all blocks are merged per query.
 """
 
 from __future__ import annotations
@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from ledgerline.plans import workspace
 
 VECTOR_BLOCK = 16_384
-QUERY_BLOCK = 512
+QUERY_BLOCK = 16_384
+
+#: Queries that read the lists together.
+TOGETHER = 512
 
 #: Share of a list that the first reading takes; each later one goes twice as deep.
 FIRST_READING = 1 / 16
 
-#: Vectors per query, besides the wanted ones, that are left for full scores.
-FEW = 64
-
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,7 +63,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         lower[own], upper[own] = -np.inf, -np.inf
         bar = np.partition(lower, n - k, axis=0)[n - k] if n > k else np.full(len(open_queries), -np.inf)
         possible = (upper >= bar - 2 * slack[open_queries]) & ~own
-        ready = (possible.sum(axis=0) <= k + FEW) | (depth == n)
+        ready = (possible.sum(axis=0) <= k) | (depth == n)
         for i in np.flatnonzero(ready).tolist():
             query, left = open_queries[i], np.flatnonzero(possible[:, i])
             scores = vectors[left] @ queries[query]
@@ -104,8 +104,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "ve
     def searched(own: pa.Table, asking: pa.Table) -> pa.Table:
         ids, matrix = unpacked(own)
         query_ids, queries = unpacked(asking)
-        query, place, score = search_block(ids, matrix, query_ids, queries, k)
-        return pa.table({"query_id": query_ids[query], "id": ids[place], "score": score})
+        found = [pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})]
+        for at in range(0, len(queries), TOGETHER):
+            query, place, score = search_block(ids, matrix, query_ids[at: at + TOGETHER], queries[at: at + TOGETHER], k)
+            found.append(pa.table({"query_id": query_ids[at + query], "id": ids[place], "score": score}))
+        return pa.concat_tables(found)
 
     keys = ("width", "block", "part")
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(searched, "query_id long, id long, score long")

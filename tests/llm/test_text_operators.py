@@ -217,3 +217,47 @@ def test_slices_keep_every_text():
     column = pa.chunked_array([pa.array(["ab", None, "c d"]), pa.array([], pa.string()), pa.array(["", "é" * 9])])
     found = [bytes(p.data[a:b]).decode() for p in tx.slices(column, 4) for a, b in zip(p.offsets, p.offsets[1:])]
     assert found == ["ab", "", "c d", "", "é" * 9]
+
+
+@pytest.mark.parametrize("percent", [72, 80, 85, 95])
+def test_sets_that_just_link_always_share_a_key(percent):
+    meetings, draw = jaccard_join.Meetings(percent), np.random.default_rng(percent)
+    for size in [*range(meetings.boundary + 1, meetings.boundary + 40, 3), 90, 260, 1000]:
+        pairs = 4000 if size < 60 else 200
+        for other in {size, size * 100 // percent}:
+            shared = meetings.overlap(size, other)
+            rows = draw.integers(0, 1 << 63, (pairs, size + other - shared), dtype=np.uint64)
+            keys = []
+            for part in (rows[:, :size], rows[:, size - shared:]):
+                owner, key = meetings.large_keys(np.sort(part, axis=1).ravel(), np.full(pairs, part.shape[1]))
+                keys.append(tx.mix(key) + owner.astype(np.uint64))
+            assert len(np.unique(np.concatenate([owner[np.isin(keys[1], keys[0])]]))) == pairs
+
+
+def test_sets_that_no_turn_settles_meet_by_single_ngrams(monkeypatch):
+    monkeypatch.setattr(jaccard_join.Meetings, "_parts", lambda self, largest: 2)
+    meetings, draw = jaccard_join.Meetings(80), np.random.default_rng(5)
+    for _ in range(200):
+        ngrams = draw.integers(0, 1 << 63, 110, dtype=np.uint64)
+        one, other = (meetings.large_keys(np.sort(own), np.array([len(own)]))[1] for own in (ngrams[:99], ngrams[11:]))
+        assert np.isin(one, other).any()
+
+
+def test_more_than_64_languages_are_told_apart(spark):
+    draw = np.random.default_rng(4)
+    words = [["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(30)] for _ in range(70)]
+    rows = [(" ".join(draw.choice(own, 40)), f"l{i:02}") for i, own in enumerate(words) for _ in range(4)]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    found = frame.select("lang", language_id.language(F.col("text"), language_id.learn_filters(frame), spark)["lang"].alias("got"))
+    assert found.where("lang = got").count() == len(rows)
+
+
+def test_copies_of_one_text_meet_across_salts(spark):
+    # Made-up rows: one text repeated with different white space, a repeated id, and texts that count as empty.
+    texts = ["same  text", "same\ttext"] * 200 + [None, "", " ", "\n\t", "other"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(404, "other")]
+    got = exact_dedup.group_copies(spark.createDataFrame(rows, "doc_id long, text string"), salts=7).toPandas()
+    groups = got.groupby("keep_id").agg(rows=("doc_id", "size"), size=("group_size", "max"), kept=("kept", "sum"))
+    assert len(got) == len(rows)
+    assert groups.to_dict("index") == {0: {"rows": 400, "size": 400, "kept": 1}, 400: {"rows": 2, "size": 2, "kept": 1},
+                                       402: {"rows": 2, "size": 2, "kept": 1}, 404: {"rows": 2, "size": 2, "kept": 2}}
