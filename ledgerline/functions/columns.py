@@ -27,6 +27,9 @@ DATE_PATTERN = (
     r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
 
+# Below the first, amounts are summed with ten decimal places; below the second, as whole numbers.
+USUAL_AMOUNT, LARGE_AMOUNT = 1e18, 1e27
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -154,12 +157,17 @@ def line_amount(quantity: str | Column = "cantidad", price: str | Column = "prec
 def total_amount(c: str | Column) -> Column:
     """Aggregate: the sum of double amounts, the same whatever order the rows come in.
 
-    Amounts are added as decimals with ten places and become a double once, at
-    the end. An amount of 10**18 or more fails the job.
+    Amounts are added as decimals and become doubles once, at the end: those
+    below 10**18 with ten places, larger ones as the whole numbers they are.
+    From 10**27, more than any sale amounts to, they are added as doubles, so
+    such a sum may depend on the order in its last digits.
     """
     c = _col(c)
-    exact = F.coalesce(c.try_cast("decimal(28,10)"), F.raise_error(F.concat(F.lit("amount out of range: "), c.cast("string"))).cast("decimal(28,10)"))
-    return F.sum(F.when(c.isNotNull(), exact)).cast("double")
+    size = F.abs(c)
+    usual = F.when(size < USUAL_AMOUNT, c.try_cast("decimal(28,10)")).when(c.isNotNull(), F.lit(0).cast("decimal(28,10)"))
+    large = F.when((size >= USUAL_AMOUNT) & (size < LARGE_AMOUNT), c.try_cast("decimal(28,0)"))
+    beyond = F.when(size >= LARGE_AMOUNT, c)
+    return F.sum(usual).cast("double") + F.coalesce(F.sum(large).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(beyond), F.lit(0.0))
 
 
 def mean_amount(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ file and runs as ordinary partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import SALES_COLUMNS, has_null, line_amount, round_money, total_amount
@@ -280,6 +280,87 @@ def sales_history(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+# Reference SQL (DuckDB): what moved each monthly total from one valid extract to the next.
+SUMMARY_MOVEMENTS_SQL = f"""
+WITH e AS (
+  SELECT file_id, file_name, row_number() OVER (ORDER BY file_name) AS n
+  FROM ({_ARRIVAL_STATUS_SQL}) st WHERE first AND chk = 'valid'
+),
+s AS (
+  SELECT e.n, fecha, region, producto, cantidad, precio_unitario, CAST(cantidad AS DOUBLE) * precio_unitario AS amount
+  FROM ({_FIRST_VALID_CLEAN_SQL}) c JOIN e USING (file_id)
+),
+b AS (
+  SELECT n, fecha, region, producto, amount, count_if(later) AS l, count_if(NOT later) AS p
+  FROM (SELECT *, true AS later FROM s UNION ALL SELECT * REPLACE (n + 1 AS n), false FROM s) u
+  GROUP BY n, fecha, region, producto, cantidad, precio_unitario, amount
+),
+k AS (
+  SELECT *, bool_or(p = 0) OVER g AND bool_or(l = 0) OVER g AS correction
+  FROM b WINDOW g AS (PARTITION BY n, fecha, region, producto)
+),
+t AS (SELECT *, {utc_date_sql('fecha')} AS d FROM k)
+SELECT e.file_name, region, CAST(year(d) AS INTEGER) AS anio, CAST(month(d) AS INTEGER) AS mes,
+  round_even(sum(p * amount) * 100, 0) / 100 AS previous_total,
+  round_even(coalesce(sum(amount) FILTER (p = 0 AND NOT correction), 0) * 100, 0) / 100 AS added,
+  round_even(coalesce(-sum(amount) FILTER (l = 0 AND NOT correction), 0) * 100, 0) / 100 AS cancelled,
+  round_even(coalesce(sum((l - p) * amount) FILTER (correction), 0) * 100, 0) / 100 AS corrected,
+  round_even(sum(l * amount) * 100, 0) / 100 AS total_ventas
+FROM t JOIN e USING (n) WHERE n > 1
+GROUP BY e.file_name, region, anio, mes HAVING count_if(l <> p) > 0
+"""
+
+
+def summary_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Why each monthly total moved from one valid extract to the next.
+
+    A sale that only the later extract has was added, one that only the earlier
+    has was cancelled. If both kinds occur for one date, region and product,
+    the sales were corrected instead. So ``previous_total + added + cancelled +
+    corrected`` is ``total_ventas``. Months without such sales have no row.
+
+    Every sale looks up the extracts next to its own, and counts towards the
+    comparison in which its extract is the later one and that in which it is
+    the earlier.
+    """
+    in_order = Window.orderBy("file_name")  # over the file list, one row per extract
+    extracts = first_valid_files(files, parse_lines(lines)).select(
+        "file_id", F.row_number().over(in_order).alias("n"), F.lead("file_name").over(in_order).alias("next_name")
+    )
+    sales = clean_rows_per_file(first_valid_rows(files, lines)).join(extracts, "file_id")
+    same = Window.partitionBy(*SALES_COLUMNS).orderBy("n")
+    fresh = ~F.lag("n").over(same).eqNullSafe(F.col("n") - 1)
+    gone = ~F.lead("n").over(same).eqNullSafe(F.col("n") + 1)
+    as_later = F.when(F.col("n") > 1, F.struct(F.col("file_name").alias("name"), F.lit(1).alias("sign"), F.col("fresh").alias("changed")))
+    as_earlier = F.when(F.col("next_name").isNotNull(), F.struct(F.col("next_name").alias("name"), F.lit(-1).alias("sign"), F.col("gone").alias("changed")))
+    compared = sales.withColumns({"fresh": fresh, "gone": gone, "amount": line_amount()}).select(
+        "fecha", "region", "producto", "amount", F.explode(F.array_compact(F.array(as_later, as_earlier))).alias("in")
+    )
+
+    def amount(when: Column) -> Column:
+        return F.coalesce(total_amount(F.when(when, F.col("amount"))), F.lit(0.0))
+
+    later, changed = F.col("in.sign") == 1, F.col("in.changed")
+    products = compared.groupBy(F.col("in.name").alias("file_name"), "fecha", "region", "producto").agg(
+        amount(~later).alias("previous"), amount(later).alias("total"),
+        amount(later & changed).alias("fresh"), amount(~later & changed).alias("gone"),
+        F.bool_or(later & changed).alias("has_fresh"), F.bool_or(~later & changed).alias("has_gone"),
+    )
+    correction = F.col("has_fresh") & F.col("has_gone")
+    parts = {
+        "previous_total": F.col("previous"),
+        "added": F.when(correction, 0.0).otherwise(F.col("fresh")),
+        "cancelled": F.when(correction, 0.0).otherwise(0 - F.col("gone")),
+        "corrected": F.when(correction, F.col("fresh") - F.col("gone")).otherwise(0.0),
+        "total_ventas": F.col("total"),
+    }
+    months = with_sale_month(products).groupBy("file_name", "region", "anio", "mes").agg(
+        *[round_money(total_amount(part)).alias(name) for name, part in parts.items()],
+        F.bool_or(F.col("has_fresh") | F.col("has_gone")).alias("moved"),
+    )
+    return months.filter("moved").drop("moved")
+
+
 def newest_accepted(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The accepted arrival with the greatest name: zero or one row (file_id, file_name)."""
     log = snapshot_file_log(files, lines).filter(F.col("status") == ACCEPTED)

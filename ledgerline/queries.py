@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, conform, quality, reports
-from ledgerline.plans import refresh, snapshots, workspace
+from ledgerline.operators import cleaning, conform, forecast, pricing, quality, reports
+from ledgerline.plans import refresh, repair, snapshots, workspace
 from ledgerline.sources import csv_files, landing, tables, workbooks
 from ledgerline.sources.feed import read_feed, table_path
 
@@ -287,6 +287,29 @@ def price_volume_index(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_volume_index(clean_feed(spark, folder))
 
 
+def price_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Which list price each product had from when to when, and what selling below it cost."""
+    return pricing.price_list(clean_feed(spark, folder))
+
+
+def summary_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each monthly total moved between landed extracts: sales added, cancelled and corrected."""
+    return snapshots.summary_changes(*_landing(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that each region will sell of each product from October to December 2025."""
+    return forecast.demand_forecast(clean_feed(spark, folder), 2025, 10, 3)
+
+
+def repaired_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh on repaired sales: every date notation read, names united, repeated entries merged."""
+    run = workspace.new_run_folder(spark, "repaired_refresh")
+    names = workspace.unique_table_name("ventas_reparadas"), workspace.unique_table_name("resumen_reparado")
+    repair.repaired_refresh(clean_feed(spark, folder), run, *names)
+    return spark.table(names[0])
+
+
 def harmonise_names(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean sales under one spelling per region and product to a table of their own; return the spellings."""
     run = workspace.new_run_folder(spark, "harmonise_names")

@@ -128,10 +128,14 @@ def test_revenue_does_not_depend_on_row_order(spark):
     assert found == {(280000000000052.04, 280000000000052.04 / 320)}
 
 
-def test_revenue_out_of_range_fails(spark):
-    df = spark.createDataFrame([(1.0,), (1e19,)], "amount double")
-    with pytest.raises(Exception, match="amount out of range"):
-        df.agg(total_amount("amount")).collect()
+def test_very_large_amounts_are_summed_in_any_order(spark):
+    amounts = [1e18, 3.5, -1e18, 7e26, 1e19, -7e26, 123456789012345678901.0, 0.25, None] * 30
+    found = {spark.createDataFrame([(a,) for a in rows], "amount double").repartition(parts).agg(total_amount("amount")).first()[0]
+             for rows in (amounts, amounts[::-1]) for parts in (1, 5)}
+    assert found == {float(30 * (10**19 + int(123456789012345678901.0)) + 112)}
+    df = spark.createDataFrame([(1e300,), (1.0,), (-1e28,)], "amount double")
+    assert df.agg(total_amount("amount")).first()[0] == 1e300
+    assert df.selectExpr("amount * 1e300 AS amount").agg(total_amount("amount")).first()[0] == float("inf")
 
 
 def test_revenue_of_nothing_is_null(spark):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from ledgerline import queries as q
-from ledgerline.operators import cleaning, quality, reports
+from ledgerline.operators import cleaning, pricing, quality, reports
 from ledgerline.plans import snapshots
 from ledgerline.sources import landing
 
@@ -50,6 +50,8 @@ CASES = {
     "sales_history": snapshots.SALE_VERSIONS_SQL,
     "out_of_range_sales": quality.IMPLAUSIBLE_SALES_SQL,
     "price_volume_index": reports.YEARLY_PRICE_VOLUME_SQL,
+    "price_list": pricing.LIST_PRICE_PERIODS_SQL,
+    "summary_changes": snapshots.SUMMARY_MOVEMENTS_SQL,
 }
 
 
