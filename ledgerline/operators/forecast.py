@@ -10,8 +10,8 @@ from ledgerline.functions import sale_date
 #: Months of the recent past that tell how much of a product a region sells.
 RECENT = 12
 
-#: Months' worth of weight that the product's sales in all regions have beside a region's own.
-PRIOR_MONTHS = 6
+#: Units' worth of weight that the product's sales in all regions have beside a region's own.
+PRIOR_UNITS = 20
 
 
 def demand_forecast(clean: DataFrame, year: int, month: int, months: int = 3) -> DataFrame:
@@ -20,7 +20,8 @@ def demand_forecast(clean: DataFrame, year: int, month: int, months: int = 3) ->
     Only earlier sales are used, and each region and product that has one gets
     a row for each month. Single months of one product in one region are mostly
     chance, so the level is an average over the ``RECENT`` months, drawn
-    towards the region's usual share of the product's sales everywhere. The
+    towards the region's usual share of the product's sales everywhere, the
+    more so the fewer units it rests on. The
     season is taken from all products together: how the same month of the year
     before compared with its whole year. Undated sales are left out.
     """
@@ -38,7 +39,7 @@ def demand_forecast(clean: DataFrame, year: int, month: int, months: int = 3) ->
     all_units, *same_month = [float(units or 0) for units in totals]
     season = [units * RECENT / all_units if all_units else 1.0 for units in same_month]
     expected = F.col("product_units") * F.col("region_units") / (all_units or 1.0)
-    level = (F.col("units") + expected * PRIOR_MONTHS / RECENT) / (RECENT + PRIOR_MONTHS)
+    level = F.when(expected > 0, (F.col("units") + PRIOR_UNITS) / (1 + PRIOR_UNITS / expected)).otherwise(0.0) / RECENT
     rows = pairs.join(products, "producto").join(regions, "region")
     coming = F.lit(start) + F.col("ahead")
     return rows.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(

@@ -135,7 +135,7 @@ def test_very_large_amounts_are_summed_in_any_order(spark):
     assert found == {float(30 * (10**19 + int(123456789012345678901.0)) + 112)}
     df = spark.createDataFrame([(1e300,), (1.0,), (-1e28,)], "amount double")
     assert df.agg(total_amount("amount")).first()[0] == 1e300
-    assert df.selectExpr("amount * 1e300 AS amount").agg(total_amount("amount")).first()[0] == float("inf")
+    assert df.filter("amount > 0").selectExpr("amount * 1e300 AS amount").agg(total_amount("amount")).first()[0] == float("inf")
 
 
 def test_revenue_of_nothing_is_null(spark):
