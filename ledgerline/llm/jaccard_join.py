@@ -17,9 +17,11 @@ aware of set sizes:
 The boundary is the largest size at which enumerating costs no more than the
 lists. Sets that meet are then compared in full, n-gram by n-gram.
 
-Equal sets are one node from the start. Nodes that meet form clusters, tied
-together by the smallest node at each key. That node may be unlike the others
-there, so no tie is dropped before the sets themselves are compared. A
+Equal sets are one node from the start. Sets that share a passage only meet as
+well, the more often the more texts there are. So each set has a row of parity
+bits, about one for each n-gram: two sets differ in at least as many n-grams
+as their bits do. Of the nodes that meet at a key, only those whose bits differ
+little enough for a link are tied, and tied nodes form clusters. A
 cluster's sets are compared in one task; if they are many, each meets only
 those near its own size, block by block if these are still many.
 A comparison takes one set against all others at a time and stops as soon as
@@ -179,16 +181,78 @@ class Meetings:
         return fits & (np.bincount(owner[filled], minlength=len(sizes)) <= smaller * (100 - self.percent) // self.percent)
 
 
-def stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For rows sorted into groups of one key: each distinct (key, node), with the group's smallest node."""
+def parity_bits(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parity of the n-grams that fall on each bit, in words of 64 bits, and how many words each set has.
+
+    That number is a power of two, so the bits of a set folded in half are those it would have with half as many.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    first = np.repeat(np.cumsum(words) - words, sizes) * 64
+    bit = (tx.mix(hashes ^ _STEPS[2]) & (np.repeat(words, sizes) * 64 - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(first + bit, minlength=int(words.sum()) * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64), words
+
+
+def meeting_groups(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of two or more nodes that share a key, each group once: its number and its nodes."""
     order = np.lexsort((nodes, keys))
     keys, nodes = keys[order], nodes[order]
     fresh = np.ones(len(keys), bool)
     fresh[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
     keys, nodes = keys[fresh], nodes[fresh]
-    head = np.ones(len(keys), bool)
-    head[1:] = keys[1:] != keys[:-1]
-    return keys, nodes, nodes[np.flatnonzero(head)][np.cumsum(head) - 1] if len(keys) else nodes
+    _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = counts[at] > 1
+    nodes, counts = nodes[shared], counts[counts > 1]
+    groups = set_nodes(nodes.view(np.uint64), counts)
+    _, once = np.unique(groups, return_index=True)
+    rows = tx.ragged((np.cumsum(counts) - counts)[once], counts[once])
+    return np.repeat(groups[once], counts[once]), nodes[rows]
+
+
+def possible_links(groups: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, bits: np.ndarray, words: np.ndarray,
+                   percent: int) -> np.ndarray:
+    """Pairs of nodes that tie together all nodes of a group whose sizes and parity bits allow a link.
+
+    All are compared with the middle one of their group first. Those it is tied to need no comparison with each other.
+    """
+    order = np.lexsort((nodes, sizes, groups))
+    groups, nodes, sizes, begins, words = groups[order], nodes[order], sizes[order], (np.cumsum(words) - words)[order], words[order]
+
+    def folded(rows: np.ndarray, length: np.ndarray) -> np.ndarray:
+        at = tx.ragged(begins[rows], length)
+        twice = np.repeat(words[rows] > length, length)
+        out = bits[at]
+        out[twice] ^= bits[(at + np.repeat(length, length))[twice]]
+        return out
+
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        fits = np.flatnonzero(100 * small >= percent * large)
+        a, b = a[fits], b[fits]
+        length = np.minimum(words[a], words[b])
+        differing = np.bitwise_count((folded(a, length) ^ folded(b, length)).view(np.uint64)).astype(np.int64)
+        sums = np.concatenate([[0], np.cumsum(differing)])
+        ends = np.cumsum(length)
+        total = sizes[a] + sizes[b]
+        out = np.zeros(len(small), bool)
+        out[fits] = sums[ends] - sums[ends - length] <= total - 2 * -(-percent * total // (100 + percent))
+        return out
+
+    _, first, at, counts = np.unique(groups, return_index=True, return_inverse=True, return_counts=True)
+    rows = np.arange(len(groups))
+    middle = (first + counts // 2)[at]
+    tied = alike(middle, rows)
+    found = [np.stack([nodes[middle], nodes[rows]], axis=1)[tied & (middle != rows)]]
+    left = rows[np.bincount(at, ~tied)[at] > 0] if len(rows) else rows
+    step = 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(rows)]
+        left = left[(groups[left + step] == groups[left]) & (100 * sizes[left] >= percent * sizes[left + step])]
+        pair = left[~(tied[left] & tied[left + step])]
+        pair = pair[alike(pair, pair + step)]
+        found.append(np.stack([nodes[pair], nodes[pair + step]], axis=1))
+    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
 
 
 def settle(nodes: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -253,10 +317,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         return run
 
     def sized(batch: pa.RecordBatch, piece: tx.TextSlice, hashes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        bits, words = parity_bits(hashes, sizes)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(words)]).astype(np.int32))
         return pa.RecordBatch.from_arrays([batch.column("id").slice(piece.first, len(piece)), pa.array(set_nodes(hashes, sizes)),
-                                           pa.array(sizes)], names=["id", "node", "n"])
+                                           pa.array(sizes), pa.ListArray.from_arrays(offsets, pa.array(bits))], names=["id", "node", "n", "bits"])
 
-    narrow.mapInArrow(per_slice(sized), "id long, node long, n long").write.parquet(f"{folder}/members")
+    narrow.mapInArrow(per_slice(sized), "id long, node long, n long, bits array<long>").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     nodes = members.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n"))
 
@@ -274,25 +340,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
                     made = np.fromiter(meetings.small_keys(hashes[ends[i] - sizes[i]: ends[i]]), np.uint64)
                     keys.append(made)
                     nodes.append(np.full(len(made), own[i]))
-            # Sets that meet within the batch send one of them on, and a key of their own for each pair found.
-            key, node, head = stars(np.concatenate(keys), np.concatenate(nodes))
-            first = node == head
-            pairs = np.unique(np.stack([head[~first], node[~first]], axis=1), axis=0)
-            own = tx.mix(pairs[:, 0].view(np.uint64) * _STEPS[0] + np.ascontiguousarray(pairs[:, 1]).view(np.uint64)) if len(pairs) else key[:0]
-            key = np.concatenate([key[first], own, own])
-            node = np.concatenate([node[first], pairs[:, 0], pairs[:, 1]])
+            key, node = np.concatenate(keys), np.concatenate(nodes)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node)], names=["key", "node"])
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(b.column("key").to_numpy(), b.column("node").to_numpy()) for b in batches]
         if rows:
-            _, node, head = stars(np.concatenate([k for k, _ in rows]), np.concatenate([n for _, n in rows]))
-            pairs = np.unique(np.stack([head, node], axis=1)[head != node], axis=0)
+            groups, node = meeting_groups(np.concatenate([k for k, _ in rows]), np.concatenate([n for _, n in rows]))
+            yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(node)], names=["group", "node"])
+
+    def tied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if rows:
+            bits = rows.column("bits").combine_chunks()
+            pairs = possible_links(*(rows.column(c).to_numpy() for c in ("group", "node", "n")), bits.flatten().to_numpy(),
+                                   bits.value_lengths().to_numpy().astype(np.int64), percent)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     keys = narrow.mapInArrow(keyed, "key long, node long")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), narrow.rdd.getNumPartitions())
-    candidates = connected_components(keys.repartition(parts, "key").mapInArrow(met, "a long, b long"))
+    meeting = keys.repartition(parts, "key").mapInArrow(met, "group long, node long").distinct()
+    marks = members.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    candidates = connected_components(meeting.join(marks, "node").repartition(parts, "group").mapInArrow(tied, "a long, b long"))
 
     # Sizes of linked sets are in the same or in neighbouring grades; the percent less keeps rounding from parting them.
     # In a large cluster, each two neighbouring grades are a cluster of their own.

@@ -106,6 +106,19 @@ def test_separately_edited_copies_of_one_source_are_linked_through_it(spark, mon
     assert len(got) == 301 and set(got.component_id) == {0}
 
 
+def test_texts_that_only_share_a_passage_are_not_tied(spark, monkeypatch):
+    # Made-up words: 60 texts have half their words in common, and two of them nearly all.
+    ties, components = [], jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: ties.append(links.distinct().count()) or components(links))
+    passage = " ".join(f"p{i}" for i in range(200))
+    texts = [f"{passage} " + " ".join(f"t{n}w{i}" for i in range(200)) for n in range(60)]
+    texts.append(texts[7] + " end")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(frame).collect()}
+    assert got == {i: i for i in range(60)} | {60: 7}
+    assert ties[0] == 1
+
+
 def test_shards_are_gapless_and_keep_copies_together(docs):
     rows = sharding.shard_documents(docs, shards=3).toPandas()
     for _, own in rows.groupby("shard"):
