@@ -119,6 +119,19 @@ def test_texts_that_only_share_a_passage_are_not_tied(spark, monkeypatch):
     assert ties[0] == 1
 
 
+def test_parity_bits_never_part_linked_sets():
+    draw = np.random.default_rng(6)
+    for size in (3, 60, 70, 120, 135, 500, 1100):
+        shared = jaccard_join.Meetings(80).overlap(size, size * 5 // 4)
+        ngrams = draw.integers(0, 1 << 63, size + size * 5 // 4 - shared, dtype=np.uint64)
+        one, other = np.sort(ngrams[:size]), np.sort(ngrams[size - shared:])
+        linked = 100 * shared >= 80 * len(ngrams)
+        sizes = np.array([len(one), len(other)])
+        bits, words = jaccard_join.parity_bits(np.concatenate([one, other]), sizes)
+        pairs = jaccard_join.possible_links(np.zeros(2, np.int64), np.array([1, 2]), sizes, bits, words, 80)
+        assert len(pairs) == 1 or not linked
+
+
 def test_shards_are_gapless_and_keep_copies_together(docs):
     rows = sharding.shard_documents(docs, shards=3).toPandas()
     for _, own in rows.groupby("shard"):
