@@ -68,7 +68,8 @@ def preferred_names(clean: DataFrame, cols=("region", "producto")) -> DataFrame:
     ship_library(clean.sparkSession)
     plain = F.pandas_udf(lambda names: names.map(plain_name), "string")
     each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in cols]))
-    found = clean.select(each.alias("name")).groupBy("name.column_name", "name.spelling").agg(F.count(F.lit(1)).alias("sales"))
+    together = clean.groupBy(*cols).agg(F.count(F.lit(1)).alias("sales"))  # far fewer rows than sales
+    found = together.select(each.alias("name"), "sales").groupBy("name.column_name", "name.spelling").agg(F.sum("sales").alias("sales"))
     together = Window.partitionBy("column_name", "plain").orderBy(F.desc("sales"), "spelling")
     return found.withColumn("plain", plain("spelling")).select(
         "column_name", "spelling", F.first("spelling").over(together).alias("preferred"), "sales"

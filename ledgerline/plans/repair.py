@@ -40,18 +40,17 @@ def repaired_sales(named: DataFrame) -> DataFrame:
 def repaired_refresh(clean: DataFrame, run_folder: str, sales_table: str, summary_table: str) -> None:
     """Write the repaired sales and their monthly summary, then point the two tables at them.
 
-    Everything goes to the new ``run_folder``: also the clean sales under their
-    preferred names, and in ``quarantine`` those whose date can't be read.
+    Everything goes to the new ``run_folder``: also the clean sales with the day
+    their date names, read once, and in ``quarantine`` those whose date can't be read.
     """
     spark = clean.sparkSession
-    clean.write.parquet(f"{run_folder}/clean")
+    clean.withColumn("dia", sale_day("fecha")).write.parquet(f"{run_folder}/clean")
     clean = spark.read.parquet(f"{run_folder}/clean")
     quality.preferred_names(clean).write.parquet(f"{run_folder}/names")
-    clean = clean.withColumn("dia", sale_day("fecha"))
     clean.filter(F.col("dia").isNull()).drop("dia").write.parquet(f"{run_folder}/quarantine")
     named = quality.with_preferred_names(clean, spark.read.parquet(f"{run_folder}/names"))
     repaired_sales(named).write.parquet(f"{run_folder}/sales")
-    sales = spark.read.parquet(f"{run_folder}/sales").withColumn("fecha", F.date_format("dia", "yyyy-MM-dd"))
-    reports.monthly_summary(sales).write.parquet(f"{run_folder}/summary")
+    sales = spark.read.parquet(f"{run_folder}/sales")
+    reports.monthly_summary(sales, F.col("dia")).write.parquet(f"{run_folder}/summary")
     tables.point_table(spark, sales_table, f"{run_folder}/sales")
     tables.point_table(spark, summary_table, f"{run_folder}/summary")

@@ -89,3 +89,21 @@ def test_forecasts_beat_the_year_before_and_ignore_later_sales(spark):
     over_new_year = forecast.demand_forecast(frame, 2025, 12, 2).select("anio", "mes").distinct().collect()
     assert sorted(map(tuple, over_new_year)) == [(2025, 12), (2026, 1)]
     assert forecast.demand_forecast(frame.limit(0).select(*SALES_COLUMNS), 2025, 10).count() == 0
+
+
+def written_sales(spark):
+    """Made-up clean sales, stored in a folder of their own."""
+    rows = [("2024-11-03", "Norte", "A", 3, 2.0), ("5/9/2025", "Norte", "A", 1, 2.0), ("2025-08-01", "Sur", "B", 7, 1.0), ("sin fecha", "sur", "B", 1, 1.0)]
+    folder = workspace.new_run_folder(spark, "t")
+    spark.createDataFrame(rows, "fecha string, region string, producto string, cantidad long, precio_unitario double").write.parquet(folder)
+    return folder
+
+
+def test_a_repair_reads_each_date_once(spark):
+    run = workspace.new_run_folder(spark, "t")
+    names = workspace.unique_table_name("t_sales"), workspace.unique_table_name("t_summary")
+    repair.repaired_refresh(spark.read.parquet(written_sales(spark)), run, *names)
+    days = {r["fecha"]: str(r["dia"]) for r in spark.read.parquet(f"{run}/clean").collect()}
+    assert days == {"2024-11-03": "2024-11-03", "5/9/2025": "2025-09-05", "2025-08-01": "2025-08-01", "sin fecha": "None"}
+    assert [tuple(r) for r in spark.table(names[1]).orderBy("region", "anio").collect()] == [
+        ("Norte", 2024, 11, 6.0), ("Norte", 2025, 9, 2.0), ("Sur", 2025, 8, 7.0)]
