@@ -99,6 +99,13 @@ def written_sales(spark):
     return folder
 
 
+def test_a_forecast_reads_the_sales_once(spark):
+    folder = written_sales(spark)
+    found = forecast.demand_forecast(spark.read.parquet(folder), 2025, 10, 3)
+    assert found.count() == 6
+    assert not any(folder.removeprefix("file:") in name for name in found.inputFiles())
+
+
 def test_a_repair_reads_each_date_once(spark):
     run = workspace.new_run_folder(spark, "t")
     names = workspace.unique_table_name("t_sales"), workspace.unique_table_name("t_summary")
