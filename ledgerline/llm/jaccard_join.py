@@ -21,8 +21,9 @@ Equal sets are one node from the start. Sets that share a passage only meet as
 well, the more often the more texts there are. So each set has a row of parity
 bits, about one for each n-gram: two sets differ in at least as many n-grams
 as their bits do. Of the nodes that meet at a key, only those whose bits differ
-little enough for a link are tied, and tied nodes form clusters. A
-cluster's sets are compared in one task; if they are many, each meets only
+little enough for a link are tied, and tied nodes form clusters. Nodes that are
+tied through others get no tie of their own, so ties never outnumber the nodes
+that meet. A cluster's sets are compared in one task; if they are many, each meets only
 those near its own size, block by block if these are still many.
 A comparison takes one set against all others at a time and stops as soon as
 the cluster hangs together.
@@ -213,7 +214,9 @@ def possible_links(groups: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, bit
                    percent: int) -> np.ndarray:
     """Pairs of nodes that tie together all nodes of a group whose sizes and parity bits allow a link.
 
-    All are compared with the middle one of their group first. Those it is tied to need no comparison with each other.
+    Nodes that are tied through others need no pair of their own, so n nodes
+    give fewer than n pairs. All are compared with the smallest node of their
+    group first: groups that share most of their nodes then give the same pairs.
     """
     order = np.lexsort((nodes, sizes, groups))
     groups, nodes, sizes, begins, words = groups[order], nodes[order], sizes[order], (np.cumsum(words) - words)[order], words[order]
@@ -239,19 +242,34 @@ def possible_links(groups: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, bit
         return out
 
     _, first, at, counts = np.unique(groups, return_index=True, return_inverse=True, return_counts=True)
-    rows = np.arange(len(groups))
-    middle = (first + counts // 2)[at]
-    tied = alike(middle, rows)
-    found = [np.stack([nodes[middle], nodes[rows]], axis=1)[tied & (middle != rows)]]
-    left = rows[np.bincount(at, ~tied)[at] > 0] if len(rows) else rows
-    step = 0
+    component, apart = np.arange(len(groups)), counts.copy()  # named by one of its rows; components of each group
+    found = [np.zeros((0, 2), np.int64)]
+
+    def tie(a: np.ndarray, b: np.ndarray) -> None:
+        """Compare the rows ``a``, one for each group, with rows of their groups that aren't tied to them yet."""
+        nonlocal component
+        new = component[a] != component[b]
+        a, b = a[new], b[new]
+        near = alike(a, b)
+        joined, once = np.unique(component[b[near]], return_index=True)
+        if len(joined):
+            a, b = a[near][once], b[near][once]
+            found.append(np.stack([nodes[a], nodes[b]], axis=1))
+            renamed = np.arange(len(component))
+            renamed[joined] = component[a]
+            component = renamed[component]
+            np.subtract.at(apart, at[a], 1)
+
+    tie(np.lexsort((nodes, at))[first][at], np.arange(len(groups)))
+    # Rows of a group ascend by size, so a row's larger partners follow it.
+    ends = np.searchsorted(at << 32 | sizes, at << 32 | sizes * 100 // percent, side="right")
+    turn, left = 0, np.flatnonzero(apart > 1)
     while len(left):
-        step += 1
-        left = left[left + step < len(rows)]
-        left = left[(groups[left + step] == groups[left]) & (100 * sizes[left] >= percent * sizes[left + step])]
-        pair = left[~(tied[left] & tied[left + step])]
-        pair = pair[alike(pair, pair + step)]
-        found.append(np.stack([nodes[pair], nodes[pair + step]], axis=1))
+        row = first[left] + turn
+        partners = ends[row] - row - 1
+        tie(np.repeat(row, partners), tx.ragged(row + 1, partners))
+        turn += 1
+        left = left[(apart[left] > 1) & (counts[left] > turn + 1)]
     return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
 
 

@@ -132,6 +132,25 @@ def test_parity_bits_never_part_linked_sets():
         assert len(pairs) == 1 or not linked
 
 
+def test_sets_that_meet_are_tied_by_fewer_pairs_than_there_are_sets():
+    # Two sources, each with 40 copies that lack another n-gram, and all meet in both groups.
+    draw = np.random.default_rng(9)
+    sources = [np.sort(draw.integers(0, 1 << 63, 200, dtype=np.uint64)) for _ in range(2)]
+    sets = [np.delete(source, copy) for copy in range(40) for source in sources]
+    sizes = np.tile([len(s) for s in sets], 2)
+    bits, words = jaccard_join.parity_bits(np.concatenate(sets + sets), sizes)
+    nodes = np.tile(draw.permutation(80), 2)
+    pairs = jaccard_join.possible_links(np.repeat([5, 3], 80), nodes, sizes, bits, words, 80)
+    assert len(pairs) == 78  # the same ones in both groups
+    least = np.arange(80)
+    for _ in pairs:
+        for pair in pairs:
+            least[pair] = least[pair].min()
+    for source in (0, 1):
+        own = nodes[source:80:2]
+        assert set(least[own]) == {own.min()}
+
+
 def test_shards_are_gapless_and_keep_copies_together(docs):
     rows = sharding.shard_documents(docs, shards=3).toPandas()
     for _, own in rows.groupby("shard"):
