@@ -23,13 +23,15 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Encoded units that a process remembers; with more, it starts anew.
 RECENT_UNITS = 400_000
 
+#: Bytes that can stand before the last byte of a character that is Unicode white space or a control character.
+_BEFORE_WIDE_SPACE = np.zeros(256, bool)
+_BEFORE_WIDE_SPACE[[0xC2, 0x9A, 0x80, 0x81]] = True
+
 
 def read_ranks(path: str) -> list[bytes]:
     """The tokens of a rank file, by id: lines of base64 text and rank."""
@@ -192,6 +198,12 @@ class BytePairEncoder:
         return self.bytes[tx.ragged(self.offsets[ids], self.lengths[ids])].tobytes()
 
 
+def closed(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the byte before each place ends ink: no white space, ASCII or Unicode, and no control character."""
+    last = data[at - 1]
+    return (last > 0x20) & ~((last >= 0x80) & _BEFORE_WIDE_SPACE[data[at - 2]])
+
+
 def unit_starts(piece: tx.TextSlice) -> np.ndarray:
     """Where units begin: at each text, and where ASCII white space follows ink.
 
@@ -200,24 +212,36 @@ def unit_starts(piece: tx.TextSlice) -> np.ndarray:
     character there is no cut, so that a run of white space stays whole.
     """
     data = piece.data
-    white = tx.WHITE[data]
     cut = np.zeros(len(data), bool)
-    cut[1:] = white[1:] & ~white[:-1] & (data[:-1] > 0x20)
-    wide = np.zeros(len(data), bool)
-    wide[2:] = (data[1:-1] >= 0x80) & np.isin(data[:-2], (0xC2, 0x9A, 0x80, 0x81))
-    cut &= ~wide
+    at = np.flatnonzero(tx.WHITE[data[1:]] & (data[:-1] > 0x20)) + 1
+    cut[at[closed(data, at)]] = True
     cut[piece.offsets[:-1][np.diff(piece.offsets) > 0]] = True
     return np.flatnonzero(cut)
 
 
-def distinct_units(piece: tx.TextSlice) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The slice's distinct units, each unit's number among them, and the units of each text."""
+@dataclass
+class Units:
+    """The distinct units of a slice: their spans, each unit's number among them, and the units of each text."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    number: np.ndarray
+    per_text: np.ndarray
+
+    def gather(self, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and their number in each text; distinct unit i has ids[begins[i]:begins[i] + sizes[i]]."""
+        lengths = sizes[self.number]
+        totals = np.concatenate([[0], np.cumsum(lengths)])
+        ends = np.cumsum(self.per_text)
+        return ids[tx.ragged(begins[self.number], lengths)], totals[ends] - totals[ends - self.per_text]
+
+
+def distinct_units(piece: tx.TextSlice) -> Units:
+    """The slice's distinct units."""
     starts = unit_starts(piece)
     ends = np.append(starts[1:], len(piece.data))
     _, where, number = np.unique(tx.SpanHasher(piece.data)(starts, ends), return_index=True, return_inverse=True)
-    raw = piece.data.tobytes()
-    units = [raw[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-    return units, number, np.diff(np.searchsorted(starts, piece.offsets))
+    return Units(starts[where], ends[where], number, np.diff(np.searchsorted(starts, piece.offsets)))
 
 
 @lru_cache(maxsize=4)
@@ -246,15 +270,43 @@ def encode_batch(column: pa.Array, coder: BytePairEncoder, pattern: regex.Patter
                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per slice of a text column: its first row, the ids of all its texts, and the number of ids of each text."""
     for piece in tx.slices(column, 2 * tx.SLICE_BYTES):
-        units, number, per_text = distinct_units(piece)
-        encoded = encode_units(units, coder, pattern)
+        units, raw = distinct_units(piece), piece.data.tobytes()
+        encoded = encode_units([raw[a:b] for a, b in zip(units.starts.tolist(), units.ends.tolist())], coder, pattern)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-        lengths = sizes[number]
-        ids = flat[tx.ragged((np.cumsum(sizes) - sizes)[number], lengths)]
-        totals = np.concatenate([[0], np.cumsum(lengths)])
-        ends = np.cumsum(per_text)
-        yield piece.first, ids, totals[ends] - totals[ends - per_text]
+        yield piece.first, *units.gather(flat, np.cumsum(sizes) - sizes, sizes)
+
+
+@lru_cache(maxsize=4)
+def joint_encoder(path: str, pattern: str = SPLIT_PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """tiktoken's encoder of a vocabulary file, and the bytes of each token."""
+    tokens = read_vocabulary(path) if path.endswith(".json") else read_ranks(path)
+    ranks = {token: i for i, token in enumerate(tokens)}
+    return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), np.array([len(t) for t in tokens], np.int64)
+
+
+def encode_batch_jointly(column: pa.Array, coder: tiktoken.Encoding, token_bytes: np.ndarray,
+                         ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The same as ``encode_batch``, for when only ids are needed: tiktoken encodes a slice's distinct units in one text.
+
+    Units that begin with white space and end with ink can follow each other
+    in any order without a match across them. The others, at the ends of
+    texts, are encoded one by one. Token lengths tell the units' ids apart.
+    """
+    for piece in tx.slices(column, 2 * tx.SLICE_BYTES):
+        units = distinct_units(piece)
+        alone = ~(tx.WHITE[piece.data[units.starts]] & closed(piece.data, units.ends))
+        order = np.argsort(alone, kind="stable")
+        lengths = (units.ends - units.starts)[order]
+        raw = piece.data[tx.ragged(units.starts[order], lengths)].tobytes()
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        cuts = [0, *bounds[np.count_nonzero(~alone):].tolist()]
+        found = [coder.encode_ordinary(raw[a:b].decode("utf-8")) for a, b in pairwise(cuts)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        upto = np.searchsorted(np.cumsum(token_bytes[ids]), bounds, side="right")
+        begins, sizes = np.empty((2, len(order)), np.int64)
+        begins[order], sizes[order] = upto[:-1], np.diff(upto)
+        yield piece.first, *units.gather(ids, begins, sizes)
 
 
 def digest_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text",

@@ -21,7 +21,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,10 +117,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, sizes: tuple[int, ...] = SI
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, compiled = bpe.encoder(vocabulary), regex.compile(pattern)
+        coder, token_bytes = bpe.joint_encoder(vocabulary, pattern)
         sequence = step = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, ids, counts in bpe.encode_batch(batch.column("text"), coder, compiled):
+            for first, ids, counts in bpe.encode_batch_jointly(batch.column("text"), coder, token_bytes):
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, end_id)  # after each document's own ids
                 totals = (counts + 1).tolist()

@@ -43,6 +43,27 @@ def test_encoding_equals_merging_by_rank(vocabulary):
             assert coder.decode(own) == text.encode()
 
 
+def test_joint_encoding_gives_the_same_ids_and_meets_each_unit_once(vocabulary):
+    coder, token_bytes = bpe.joint_encoder(vocabulary)
+    draw = np.random.default_rng(4)
+    texts = [t or "" for t in TEXTS] + ["".join(draw.choice(list("abest 's\n1é　漢\xa0\x85\x1f .,"), 40)) for _ in range(2000)]
+    for column in [pa.array(texts), pa.array(["", None]), pa.array(["one"]), pa.array([" a b", " b a"])]:
+        whole = bpe.encode_batch(column, bpe.encoder(vocabulary), regex.compile(bpe.SPLIT_PATTERN))
+        for own, joint in zip(whole, bpe.encode_batch_jointly(column, coder, token_bytes), strict=True):
+            assert [np.asarray(part).tolist() for part in own] == [np.asarray(part).tolist() for part in joint]
+
+    class Counting:
+        seen = 0
+
+        def encode_ordinary(self, text):
+            self.seen += len(text)
+            return coder.encode_ordinary(text)
+
+    counting = Counting()
+    [(_, ids, _)] = bpe.encode_batch_jointly(pa.array([" seven old owls" * 1000] * 3), counting, token_bytes)
+    assert len(ids) == 3000 * len(coder.encode_ordinary(" seven old owls")) and counting.seen == len(" seven old owls")
+
+
 def test_packing_holds_every_token_once_without_padding(docs, vocabulary):
     rows = packing.pack_documents(docs, vocabulary).toPandas()
     assert set(rows.doc_id) == set(range(len(TEXTS)))
